@@ -10,7 +10,7 @@ from tillroll.operators.maintenance import Applied, ChangeSet
 from tillroll.plans.load import read_loaded, run_load, write_table
 from tillroll.plans.price import run_pricing
 from tillroll.plans.report import run_reports
-from tillroll.plans.tables import Loaded
+from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
 
 STREAMS = (changes.PRODUCT_CHANGES, changes.LINE_CHANGES, changes.STOCK_REQUESTS)
@@ -209,3 +209,82 @@ def refresh_customer_purchases_keys(spark: SparkSession, folder: str) -> DataFra
     return read_loaded(spark, out, "customer_purchases_current")
 
 
+
+
+# DuckDB SQL stating what each change query returns, over the raw tables.
+MERGE_CHANGE_LOG_SQL = """
+SELECT DISTINCT ON (seq) seq, ts, source, action, product_id FROM (
+  SELECT seq, ts, 'product_changes' AS source, op AS action,
+         CASE WHEN after IS NOT NULL THEN after.product_id ELSE before.product_id END AS product_id
+  FROM product_changes
+  UNION ALL
+  SELECT seq, ts, 'line_changes', op, CASE WHEN after IS NOT NULL THEN after.product_id ELSE before.product_id END
+  FROM line_changes
+  UNION ALL
+  SELECT seq, ts, 'stock_requests', kind, product_id FROM stock_requests)
+ORDER BY seq"""
+PRICE_CHANGE_LOG_SQL = """
+SELECT DISTINCT seq AS log_id, before.current_price AS old_price, after.current_price AS new_price,
+       ts AS change_ts, before.product_id AS product_id
+FROM product_changes
+WHERE op = 'update' AND before.current_price IS NOT NULL AND after.current_price IS NOT NULL
+  AND before.current_price <> after.current_price"""
+PRICE_INSERTED_LINES_SQL = with_loaded("""
+, lc AS (SELECT DISTINCT ON (seq) * FROM line_changes)
+SELECT lc.seq, lc.after.order_id AS order_id, lc.after.product_id AS product_id,
+       coalesce(lc.after.quantity, 1) AS quantity, p.current_price AS unit_price,
+       CAST(p.current_price * coalesce(lc.after.quantity, 1) AS DECIMAL(7,2)) AS line_total
+FROM lc LEFT JOIN product_t p ON p.product_id = lc.after.product_id WHERE lc.op = 'insert'""")
+REPRICE_UPDATED_LINES_SQL = PRICE_INSERTED_LINES_SQL.replace("lc.op = 'insert'", "lc.op = 'update'")
+AFFECTED_KEYS_SQL = with_loaded("""
+, imgs AS (SELECT before AS img FROM line_changes WHERE before IS NOT NULL
+           UNION ALL SELECT after FROM line_changes WHERE after IS NOT NULL),
+ords AS (SELECT DISTINCT img.order_id AS id FROM imgs WHERE img.order_id IS NOT NULL)
+SELECT 'order' AS kind, id FROM ords
+UNION SELECT 'product', img.product_id FROM imgs WHERE img.product_id IS NOT NULL
+UNION SELECT 'customer', o.customer_id FROM ords JOIN order_t o ON o.order_id = ords.id
+      WHERE o.customer_id IS NOT NULL""")
+STOCK_DELTA_SQL = """
+WITH lc AS (SELECT DISTINCT ON (seq) * FROM line_changes),
+d AS (
+  SELECT seq, after.product_id AS product_id, -coalesce(after.quantity, 1) AS delta FROM lc WHERE op = 'insert'
+  UNION ALL SELECT seq, before.product_id, coalesce(before.quantity, 1) FROM lc WHERE op = 'delete'
+  UNION ALL SELECT seq, after.product_id, coalesce(before.quantity, 1) - coalesce(after.quantity, 1) FROM lc
+    WHERE op = 'update' AND before.product_id IS NOT DISTINCT FROM after.product_id
+  UNION ALL SELECT seq, before.product_id, coalesce(before.quantity, 1) FROM lc
+    WHERE op = 'update' AND before.product_id IS DISTINCT FROM after.product_id
+  UNION ALL SELECT seq, after.product_id, -coalesce(after.quantity, 1) FROM lc
+    WHERE op = 'update' AND before.product_id IS DISTINCT FROM after.product_id)
+SELECT seq, product_id, CAST(delta AS INTEGER) AS delta FROM d WHERE product_id IS NOT NULL"""
+AS_OF_LINE_PRICES_SQL = with_loaded("""
+, lc AS (SELECT DISTINCT ON (seq) * FROM line_changes),
+pc AS (SELECT DISTINCT ON (seq) * FROM product_changes)
+SELECT lc.seq, lc.after.product_id AS product_id,
+       CASE WHEN (SELECT count(*) FROM pc WHERE pc.after.product_id = lc.after.product_id AND pc.seq < lc.seq) > 0
+            THEN (SELECT arg_max({'p': pc.after.current_price}, pc.seq)['p'] FROM pc
+                  WHERE pc.after.product_id = lc.after.product_id AND pc.seq < lc.seq)
+            ELSE (SELECT current_price FROM product_t p WHERE p.product_id = lc.after.product_id) END AS unit_price
+FROM lc WHERE lc.op IN ('insert', 'update') AND lc.after.product_id IS NOT NULL""")
+STALE_LINE_IMAGES_SQL = with_loaded("""
+, lc AS (SELECT DISTINCT ON (seq) * FROM line_changes)
+SELECT lc.seq, lc.before.order_id AS order_id, lc.before.product_id AS product_id,
+       CASE WHEN l.order_id IS NULL THEN 'missing_line' ELSE 'quantity_mismatch' END AS issue,
+       l.quantity AS loaded_quantity, lc.before.quantity AS image_quantity
+FROM lc LEFT JOIN line_t l ON l.order_id = lc.before.order_id AND l.product_id = lc.before.product_id
+WHERE lc.op IN ('update', 'delete') AND lc.before.order_id IS NOT NULL AND lc.before.product_id IS NOT NULL
+  AND (l.order_id IS NULL OR l.quantity IS DISTINCT FROM lc.before.quantity)""")
+LATE_CHANGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'product_changes' AS source, seq, ts FROM product_changes
+  UNION ALL SELECT DISTINCT 'line_changes', seq, ts FROM line_changes
+  UNION ALL SELECT DISTINCT 'stock_requests', seq, ts FROM stock_requests),
+p AS (SELECT *, max(ts) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS prior_ts FROM r)
+SELECT source, seq, ts, prior_ts,
+       CAST(floor((epoch_us(prior_ts) - epoch_us(ts)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM p WHERE prior_ts IS NOT NULL AND epoch_us(prior_ts) - epoch_us(ts) > CAST(3600 AS BIGINT) * 1000000"""
+RESTOCK_SQL = with_loaded("""
+, back AS (SELECT product_id, sum(quantity) AS q FROM (SELECT DISTINCT ON (seq) * FROM stock_requests)
+           WHERE kind = 'return' AND quantity IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, CAST(p.qty_on_hand + coalesce(b.q, 0) AS INTEGER) AS qty_on_hand
+FROM product_t p LEFT JOIN back b USING (product_id)""")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest, quality
-from tillroll.plans.tables import Loaded
+from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
 from tillroll.sources.feeds import read_feed
 
@@ -111,3 +111,68 @@ def run_load(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 def load_store_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole load into a fresh folder below the shared work directory."""
     return run_load(spark, folder, workspace.new_folder(spark, "load"))
+
+
+# DuckDB SQL stating what each first-stage query returns, over the raw feeds.
+LOAD_PRODUCTS_SQL = with_loaded("SELECT * FROM product_t")
+LOAD_CUSTOMERS_SQL = with_loaded("SELECT * FROM customer_t")
+EXTRACT_CITIES_SQL = with_loaded("SELECT * FROM city_t")
+LOAD_ORDERS_SQL = with_loaded("SELECT * FROM order_t")
+ROLLUP_ORDER_UNITS_SQL = with_loaded("SELECT * FROM line_t")
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'product_feed' AS table_name, CAST(product_id AS VARCHAR) AS key_value, count(*) AS rows,
+       count(DISTINCT (product_id, name, price_text, qty_on_hand)) AS distinct_rows
+FROM product_feed GROUP BY product_id HAVING product_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'customer_feed', CAST(customer_id AS VARCHAR), count(*),
+       count(DISTINCT (customer_id, first_name, last_name, city, st, zip, address1, address2, email, dob))
+FROM customer_feed GROUP BY customer_id HAVING customer_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'order_feed', CAST(order_id AS VARCHAR), count(*),
+       count(DISTINCT (order_id, customer_id, date_placed, date_shipped))
+FROM order_feed GROUP BY order_id HAVING order_id IS NULL OR count(*) > 1
+"""
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'order_feed.customer_id' AS reference, customer_id AS missing_id, count(*) AS child_rows
+FROM order_feed WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'order_units.order_id', order_id, count(*) FROM order_units WHERE order_id IS NOT NULL
+  AND order_id NOT IN (SELECT order_id FROM order_feed WHERE order_id IS NOT NULL) GROUP BY order_id
+UNION ALL
+SELECT 'order_units.product_id', product_id, count(*) FROM order_units WHERE product_id IS NOT NULL
+  AND product_id NOT IN (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL) GROUP BY product_id
+"""
+CHECK_DOMAINS_SQL = r"""
+WITH p AS (SELECT *, regexp_replace(replace(replace(price_text, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS core
+           FROM product_feed),
+c AS (SELECT *, regexp_replace(zip, '^\s+|\s+$', '', 'g') AS zcore FROM customer_feed),
+counts AS (
+  SELECT 'product_feed' AS table_name, 'name' AS column_name, 'too_long' AS rule,
+         count(*) FILTER (WHERE length(name) > 128) AS violations FROM p
+  UNION ALL SELECT 'product_feed', 'price_text', 'bad_price',
+         count(*) FILTER (WHERE price_text IS NOT NULL AND core <> ''
+                          AND NOT regexp_matches(core, '^[+-]?([0-9]{1,4}(\.[0-9]{0,2})?|\.[0-9]{1,2})$')) FROM p
+  UNION ALL SELECT 'customer_feed', 'first_name', 'too_long', count(*) FILTER (WHERE length(first_name) > 64) FROM c
+  UNION ALL SELECT 'customer_feed', 'last_name', 'too_long', count(*) FILTER (WHERE length(last_name) > 32) FROM c
+  UNION ALL SELECT 'customer_feed', 'email', 'too_long', count(*) FILTER (WHERE length(email) > 128) FROM c
+  UNION ALL SELECT 'customer_feed', 'address1', 'too_long', count(*) FILTER (WHERE length(address1) > 128) FROM c
+  UNION ALL SELECT 'customer_feed', 'address2', 'too_long', count(*) FILTER (WHERE length(address2) > 128) FROM c
+  UNION ALL SELECT 'customer_feed', 'city', 'too_long', count(*) FILTER (WHERE length(city) > 32) FROM c
+  UNION ALL SELECT 'customer_feed', 'st', 'too_long', count(*) FILTER (WHERE length(st) > 4) FROM c
+  UNION ALL SELECT 'customer_feed', 'zip', 'bad_zip',
+         count(*) FILTER (WHERE zip IS NOT NULL AND NOT regexp_matches(zcore, '^[0-9]{1,5}$')) FROM c
+  UNION ALL SELECT 'customer_feed', 'dob', 'bad_date',
+         count(*) FILTER (WHERE dob IS NOT NULL AND dob <> '' AND dob <> '00/00/0000'
+                          AND (NOT regexp_matches(dob, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                               OR try_strptime(dob, '%m/%d/%Y') IS NULL)) FROM c)
+SELECT * FROM counts WHERE violations > 0
+"""
+ZIP_CITY_CONFLICTS_SQL = r"""
+WITH z AS (SELECT CASE WHEN regexp_matches(regexp_replace(zip, '^\s+|\s+$', '', 'g'), '^[0-9]{1,5}$')
+                       THEN lpad(regexp_replace(zip, '^\s+|\s+$', '', 'g'), 5, '0') END AS zip, city, st
+           FROM customer_feed)
+SELECT zip, count(DISTINCT (city, st)) AS variants, count(*) AS rows FROM z WHERE zip IS NOT NULL
+GROUP BY zip HAVING count(DISTINCT (city, st)) > 1
+"""

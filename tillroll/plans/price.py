@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import pricing, reports
 from tillroll.plans.load import read_loaded, run_load, write_table
-from tillroll.plans.tables import Loaded
+from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
 
 
@@ -57,3 +57,14 @@ def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = workspace.new_folder(spark, "price")
     run_load(spark, folder, out)
     return run_pricing(spark, out)
+
+
+# DuckDB SQL stating what each pricing query returns, over the raw feeds.
+FILL_UNIT_PRICES_SQL = with_loaded("SELECT order_id, product_id, quantity, unit_price FROM priced_t")
+LINE_TOTALS_SQL = with_loaded("SELECT * FROM priced_t")
+ORDER_TOTALS_SQL = with_loaded("SELECT * FROM totals_t")
+FILL_ORDER_TOTALS_SQL = with_loaded("SELECT * FROM porder_t")
+ORDER_LINE_DETAILS_SQL = with_loaded("""
+SELECT l.order_id AS orderID, l.product_id AS productID, l.line_total AS lineTotal, l.quantity,
+       l.unit_price AS unitPrice, p.name AS productname
+FROM priced_t l JOIN product_t p USING (product_id) ORDER BY orderID, productID""")

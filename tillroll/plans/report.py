@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports
-from tillroll.plans.tables import Loaded
+from tillroll.plans.tables import Loaded, with_loaded
 
 
 def customer_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +117,38 @@ def lookup_customer_purchases(spark: SparkSession, folder: str, ids=DEFAULT_LOOK
     run_load(spark, folder, out)
     run_reports(spark, out)
     return reports.filter_by_key(read_loaded(spark, out, "customer_purchases"), "ID", sorted(set(ids)))
+
+
+# DuckDB SQL stating what each report returns, over the raw feeds.
+PRODUCT_BUYERS_SQL = with_loaded("""
+SELECT p.product_id AS productID, p.name AS productName,
+       (SELECT string_agg(label, ',' ORDER BY cid) FROM (
+          SELECT DISTINCT c.customer_id AS cid,
+                 CAST(c.customer_id AS VARCHAR) || ' ' || c.first_name || ' ' || c.last_name AS label
+          FROM line_t l JOIN order_t o USING (order_id) JOIN customer_t c ON c.customer_id = o.customer_id
+          WHERE l.product_id = p.product_id) WHERE label IS NOT NULL) AS customers
+FROM product_t p""")
+CUSTOMER_PURCHASES_SQL = with_loaded("""
+SELECT c.customer_id AS ID, c.first_name AS firstName, c.last_name AS lastName,
+       (SELECT string_agg(label, '|' ORDER BY pid) FROM (
+          SELECT DISTINCT p.product_id AS pid, CAST(p.product_id AS VARCHAR) || ' ' || p.name AS label
+          FROM order_t o JOIN line_t l USING (order_id) JOIN product_t p ON p.product_id = l.product_id
+          WHERE o.customer_id = c.customer_id) WHERE label IS NOT NULL) AS products
+FROM customer_t c""")
+CUSTOMER_NAMES_SQL = with_loaded("""
+SELECT last_name AS LN, first_name AS FN FROM customer_t
+ORDER BY lower(rtrim(last_name)) NULLS FIRST, lower(rtrim(first_name)) NULLS FIRST""")
+CUSTOMER_ADDRESSES_SQL = with_loaded("""
+SELECT c.customer_id AS customer_number, c.first_name, c.last_name, c.address1 AS street1, c.address2 AS street2,
+       t.city, t.state, t.zip AS zip_code, c.email
+FROM customer_t c LEFT JOIN city_t t ON t.zip = c.zip""")
+CUSTOMER_COUNT_SQL = with_loaded("SELECT count(*) AS customers FROM customer_t")
+CUSTOMERS_WITHOUT_ORDERS_SQL = with_loaded("""
+SELECT customer_id, first_name, last_name FROM customer_t
+WHERE customer_id NOT IN (SELECT customer_id FROM order_t WHERE customer_id IS NOT NULL)""")
+FIND_CUSTOMERS_BY_EMAIL_SQL = with_loaded("""
+SELECT * FROM customer_t WHERE email IS NOT NULL
+  AND lower(rtrim(email)) = (SELECT lower(rtrim(email)) FROM customer_t WHERE customer_id = 1)""")
+FIND_PRODUCTS_BY_NAME_SQL = with_loaded("""
+SELECT * FROM product_t WHERE name IS NOT NULL
+  AND lower(rtrim(name)) = (SELECT lower(rtrim(name)) FROM product_t WHERE product_id = 2)""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import recommend, reports, sales
-from tillroll.plans.tables import Loaded
+from tillroll.plans.tables import Loaded, with_loaded
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,45 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_products(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     t = Loaded(spark, folder)
     return recommend.recommend_products(t.order_line, t.order, k)
+
+
+# DuckDB SQL stating what each sales query returns, over the raw feeds.
+PRODUCT_REVENUE_SQL = with_loaded("""
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS orders,
+       CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue
+FROM priced_t GROUP BY product_id""")
+TOP_PRODUCTS_BY_REVENUE_SQL = with_loaded("""
+, rev AS (SELECT product_id, CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue FROM priced_t GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank, r.product_id, p.name,
+       r.revenue
+FROM rev r LEFT JOIN product_t p USING (product_id) WHERE revenue IS NOT NULL
+ORDER BY revenue DESC, product_id LIMIT 10""")
+CUSTOMER_SPEND_SQL = with_loaded("""
+SELECT c.customer_id, count(o.order_id) AS orders, CAST(sum(o.order_total) AS DECIMAL(18,2)) AS spent,
+       min(o.date_placed) AS first_order, max(o.date_placed) AS last_order
+FROM customer_t c LEFT JOIN porder_t o ON o.customer_id = c.customer_id GROUP BY c.customer_id""")
+MONTHLY_SALES_SQL = with_loaded("""
+, u AS (SELECT order_id, sum(quantity) AS units FROM line_t GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.date_placed) AS DATE) AS month, count(*) AS orders,
+       CAST(coalesce(sum(u.units), 0) AS BIGINT) AS units, CAST(sum(o.order_total) AS DECIMAL(18,2)) AS revenue
+FROM porder_t o LEFT JOIN u USING (order_id) WHERE o.date_placed IS NOT NULL GROUP BY 1""")
+SALES_BY_STATE_SQL = with_loaded("""
+, st AS (SELECT c.customer_id, t.state FROM customer_t c LEFT JOIN city_t t ON t.zip = c.zip)
+SELECT st.state, count(DISTINCT o.customer_id) AS customers, count(*) AS orders,
+       CAST(sum(o.order_total) AS DECIMAL(18,2)) AS revenue
+FROM porder_t o LEFT JOIN st ON st.customer_id = o.customer_id GROUP BY st.state""")
+ORDERS_WITHOUT_LINES_SQL = with_loaded("""
+SELECT order_id, customer_id, date_placed FROM order_t WHERE order_id NOT IN (SELECT order_id FROM line_t)""")
+UNSOLD_PRODUCTS_SQL = with_loaded("""
+SELECT * FROM product_t WHERE product_id NOT IN (SELECT product_id FROM line_t)""")
+PRODUCT_BUYER_COUNTS_SQL = with_loaded("""
+SELECT l.product_id, count(DISTINCT o.customer_id) AS buyers, count(*) AS orders
+FROM line_t l JOIN order_t o USING (order_id) GROUP BY l.product_id""")
+FREQUENTLY_BOUGHT_TOGETHER_SQL = with_loaded("""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM line_t a JOIN line_t b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 5""")
+BASKET_SIZE_DISTRIBUTION_SQL = with_loaded("""
+, b AS (SELECT o.order_id, CAST(count(l.product_id) AS INTEGER) AS lines, coalesce(sum(l.quantity), 0) AS units
+        FROM order_t o LEFT JOIN line_t l USING (order_id) GROUP BY o.order_id)
+SELECT lines, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units FROM b GROUP BY lines""")
