@@ -117,8 +117,8 @@ def _move_events(moves: DataFrame, assumed: DataFrame) -> DataFrame:
     return out_half.unionByName(in_half)
 
 
-def _fold(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add opening rows for the products and lines the events touch, then fold per product."""
+def _openings(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
+    """Opening rows of the products and lines that the events touch."""
     touched_products = events.select(F.col("product_id").alias("_pid")).distinct()
     opening = _event(product.join(touched_products, F.col("product_id") == F.col("_pid"), "left_semi"),
                      product_id=F.col("product_id"), seq=F.lit(OPENING_SEQ), etype=F.lit("B"), name=F.col("name"),
@@ -129,12 +129,21 @@ def _fold(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
     open_lines = _event(lines.join(line_keys, ["order_id", "product_id"], "left_semi"),
                         product_id=F.col("product_id"), seq=F.lit(OPENING_SEQ), etype=F.lit("L"),
                         order_b=F.col("order_id"), qty=F.col("quantity"), price_cents=_cents(F.col("unit_price")))
-    everything = events.unionByName(opening).unionByName(open_lines)
-    parts = events.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = everything.repartition(int(parts), "product_id").sortWithinPartitions("product_id", "seq")
+    return opening.unionByName(open_lines)
+
+
+def _fold_events(everything: DataFrame) -> DataFrame:
+    """Fold events and opening rows per product, in commit order, one streaming pass per partition."""
+    parts = int(everything.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = everything.repartition(parts, "product_id").sortWithinPartitions("product_id", "seq")
     return ordered.mapInArrow(ledger.fold_partition, ledger.OUT_SCHEMA)
 
 
+def _fold(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add opening rows for the products and lines the events touch, then fold per product."""
+    return _fold_events(events.unionByName(_openings(events, product, lines)))
+
+
 @dataclass
 class Applied:
     """Result of applying a change set: outcomes and the changed parts of the tables."""
@@ -182,29 +191,14 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
                                .select("seq", F.lit(LINE_CHANGES).alias("source"), F.col("_static").alias("reason")))
         line_events, moves = _line_events(checked)
         events.append(line_events)
-    spark = product.sparkSession
     base = events[0]
     for e in events[1:]:
         base = base.unionByName(e)
 
-    if moves is not None:
-        moves = _save(moves)
-    assumed = spark.createDataFrame([], "seq bigint, assume boolean")
-    for _ in range(MAX_ROUNDS):
-        all_events = base if moves is None else base.unionByName(_move_events(moves, assumed))
-        folded = _save(_fold(all_events, product, lines))
-        if moves is None:
-            break
-        halves = folded.where((F.col("rec") == "outcome") & F.col("etype").isin("X", "Y"))
-        decided = halves.groupBy("seq").agg(F.min(F.col("ok").cast("int")).cast("boolean").alias("decided"))
-        previous = moves.select("seq").join(assumed, "seq", "left").select(
-            "seq", F.coalesce(F.col("assume"), F.lit(True)).alias("assume"))
-        wrong = previous.join(decided, "seq").where(F.col("assume") != F.col("decided")).limit(1).count()
-        if wrong == 0:
-            break
-        assumed = _save(decided.select("seq", F.col("decided").alias("assume")))
+    if moves is None:
+        folded = _save(_fold(base, product, lines))
     else:
-        raise RuntimeError("moved order lines did not settle")
+        folded = _settle_moves(base, _save(moves), product, lines)
 
     outcomes = _outcomes(folded, static_refusals)
     product_rows = (folded.where(F.col("rec") == "product")
@@ -222,6 +216,35 @@ def _source_of(etype: F.Column) -> F.Column:
             .otherwise(LINE_CHANGES))
 
 
+def _settle_moves(base: DataFrame, moves: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fold with moved lines assumed applied, then refold until every move's verdict matches its assumption.
+
+    Events and opening rows are materialised once.  From the second round on
+    only products holding a half of some move are folded again: the ledgers
+    of all other products never see an assumption, so their first results stand.
+    """
+    spark = base.sparkSession
+    assumed = spark.createDataFrame([], "seq bigint, assume boolean")
+    halves = _move_events(moves, assumed)
+    prepared = _save(base.unionByName(_openings(base.unionByName(halves), product, lines)))
+    move_products = (moves.select(F.col("from_product").alias("product_id"))
+                     .unionByName(moves.select(F.col("to_product").alias("product_id"))).distinct())
+    first = _save(_fold_events(prepared.unionByName(halves)))
+    steady = first.join(move_products, "product_id", "left_anti")
+    involved = prepared.join(move_products, "product_id", "left_semi")
+    folded_moving = first.join(move_products, "product_id", "left_semi")
+    for _ in range(MAX_ROUNDS):
+        verdicts = (folded_moving.where((F.col("rec") == "outcome") & F.col("etype").isin("X", "Y"))
+                    .groupBy("seq").agg(F.min(F.col("ok").cast("int")).cast("boolean").alias("decided")))
+        previous = moves.select("seq").join(assumed, "seq", "left").select(
+            "seq", F.coalesce(F.col("assume"), F.lit(True)).alias("assume"))
+        if previous.join(verdicts, "seq").where(F.col("assume") != F.col("decided")).limit(1).count() == 0:
+            return steady.unionByName(folded_moving)
+        assumed = _save(verdicts.select("seq", F.col("decided").alias("assume")))
+        folded_moving = _save(_fold_events(involved.unionByName(_move_events(moves, assumed))))
+    raise RuntimeError("moved order lines did not settle")
+
+
 def _outcomes(folded: DataFrame, static_refusals: list[DataFrame]) -> DataFrame:
     rows = folded.where(F.col("rec") == "outcome")
     single = rows.where(~F.col("etype").isin("X", "Y")).select("seq", _source_of(F.col("etype")).alias("source"), "ok", "reason")
