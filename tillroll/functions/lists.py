@@ -27,7 +27,8 @@ def ordered_list(pairs: DataFrame, group_col: str, id_col: str, label_col: str,
 
     ``pairs`` holds (group_col, id_col, label_col); repeated (group, id) pairs
     count once and a null label leaves its entry out.  Groups whose entries are
-    all left out get a null list.
+    all left out have no row; callers left-join the result to their key table,
+    which gives those keys a null list.
     """
     distinct = (pairs.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
                 .groupBy(group_col, id_col).agg(F.min(label_col).alias("_label")))
