@@ -44,3 +44,39 @@ def test_all_streams_match_sequential(spark, request, which):
 
 def test_line_changes_only_match_sequential(spark, sf001):
     _check(spark, sf001, ("line_changes",))
+
+
+def test_key_refresh_equals_full_rebuild(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators import pricing, reports
+
+    t = Loaded(spark, odd)
+    applied = maintenance.apply_change_set(ChangeSet(**{n: t.raw(n) for n in ALL}), t.product, t.priced_lines,
+                                           t.order)
+    lines = maintenance.final_lines(t.priced_lines, applied)
+    products = maintenance.final_products(t.product, applied)
+    orders = maintenance.refresh_order_totals(t.priced_orders, lines, applied)
+    pkeys, ckeys = maintenance.touched_report_keys(applied, t.product, products, orders, lines)
+
+    stored_buyers = reports.product_buyers(t.product, t.order_line, t.order, t.customer)
+    refreshed = maintenance.refresh_product_buyers(stored_buyers, pkeys, products, lines, orders, t.customer)
+    rebuilt = reports.product_buyers(products, lines, orders, t.customer)
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+    stored_purchases = reports.customer_purchases(t.customer, t.order, t.order_line, t.product)
+    refreshed = maintenance.refresh_customer_purchases(stored_purchases, ckeys, t.customer, orders, lines, products)
+    rebuilt = reports.customer_purchases(t.customer, orders, lines, products)
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
+
+    # Totals: touched orders are recomputed from their final lines, the rest keep theirs.
+    full = pricing.fill_order_totals(t.order, pricing.order_totals(lines))
+    touched = maintenance.touched_orders(applied)
+    got = {r.order_id: r.order_total for r in orders.collect()}
+    recomputed = {r.order_id: r.order_total for r in full.join(touched, "order_id", "left_semi").collect()}
+    for oid, total in recomputed.items():
+        assert got[oid] == total
+    kept = {r.order_id: r.order_total for r in t.priced_orders.join(touched, "order_id", "left_anti").collect()}
+    for oid, total in kept.items():
+        assert got[oid] == total
+    assert orders.where(F.col("order_id").isNull()).count() == 0
