@@ -113,18 +113,36 @@ def product_stock_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_seq(t: Loaded):
-    """The lower middle of the distinct seq values of the three change streams."""
+    """The lower middle of the distinct seq values of the three change streams.
+
+    Distinct positions are range-partitioned; counting each partition gives
+    the partition and offset of the wanted rank, so only that partition is
+    ranked and no value passes through the driver except the answer.
+    """
     seqs = None
     for n in STREAMS:
         s = t.raw(n).select("seq")
         seqs = s if seqs is None else seqs.unionByName(s)
-    seqs = seqs.distinct()
-    n = seqs.count()
-    if n == 0:
+    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (seqs.distinct().repartitionByRange(parts, "seq")
+              .withColumn("_part", F.spark_partition_id()))
+    placed = workspace_checkpoint(placed)
+    counts = sorted((r["_part"], r["n"]) for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    total = sum(n for _, n in counts)
+    if total == 0:
         return None
-    # percentile_disc-like selection through an exact rank on a range-partitioned sort.
-    ranked = seqs.orderBy("seq").rdd.zipWithIndex().filter(lambda r: r[1] == (n - 1) // 2).map(lambda r: r[0][0])
-    return ranked.first()
+    rank = (total - 1) // 2
+    for part, n in counts:
+        if rank < n:
+            ordered = placed.where(F.col("_part") == part).orderBy("seq").select("seq")
+            return ordered.offset(rank).limit(1).first()[0]
+        rank -= n
+    return None
+
+
+def workspace_checkpoint(df: DataFrame) -> DataFrame:
+    workspace.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def order_lines_as_of(spark: SparkSession, folder: str, as_of_seq=None) -> DataFrame:
