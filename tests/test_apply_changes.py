@@ -57,7 +57,7 @@ def test_key_refresh_equals_full_rebuild(spark, odd):
     lines = maintenance.final_lines(t.priced_lines, applied)
     products = maintenance.final_products(t.product, applied)
     orders = maintenance.refresh_order_totals(t.priced_orders, lines, applied)
-    pkeys, ckeys = maintenance.touched_report_keys(applied, t.product, products, orders, lines)
+    pkeys, ckeys = maintenance.touched_report_keys(applied, t.product, orders, lines)
 
     stored_buyers = reports.product_buyers(t.product, t.order_line, t.order, t.customer)
     refreshed = maintenance.refresh_product_buyers(stored_buyers, pkeys, products, lines, orders, t.customer)

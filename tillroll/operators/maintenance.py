@@ -300,17 +300,20 @@ def refresh_order_totals(orders: DataFrame, new_lines: DataFrame, applied: Appli
                     .cast(schemas.ORDER_TOTAL).alias("order_total"))
 
 
-def touched_report_keys(applied: Applied, product: DataFrame, new_products: DataFrame, orders: DataFrame,
+def touched_report_keys(applied: Applied, product: DataFrame, orders: DataFrame,
                         new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Products and customers whose report rows an applied change may have altered."""
     line_products = applied.line_rows.select("product_id")
-    product_events = applied.product_rows.select("product_id")
-    products = line_products.unionByName(product_events).distinct()
+    # A buyer row depends on the product's name and lines only: stock and price
+    # movements leave it as it is, so only new or renamed products join the keys.
+    before = product.select("product_id", F.col("name").alias("_old_name"), F.lit(True).alias("_existed"))
+    named = (applied.product_rows.select("product_id", "name").join(before, "product_id", "left")
+             .where(F.col("_existed").isNull() | ~F.col("name").eqNullSafe(F.col("_old_name")))
+             .select("product_id"))
+    products = line_products.unionByName(named).distinct()
     line_customers = (touched_orders(applied).join(orders.select("order_id", "customer_id"), "order_id")
                       .select("customer_id"))
-    renamed = (new_products.alias("n").join(product.alias("o"), "product_id", "left")
-               .where(~F.col("n.name").eqNullSafe(F.col("o.name"))).select("product_id"))
-    buyers_of_renamed = (new_lines.join(renamed, "product_id", "left_semi").select("order_id").distinct()
+    buyers_of_renamed = (new_lines.join(named, "product_id", "left_semi").select("order_id").distinct()
                          .join(orders.select("order_id", "customer_id"), "order_id").select("customer_id"))
     customers = line_customers.unionByName(buyers_of_renamed).where(F.col("customer_id").isNotNull()).distinct()
     return products, customers

@@ -191,7 +191,7 @@ def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, streams=STRE
     if applied.price_log is not None:
         write_table(applied.price_log, tables_dir, "price_log")
     write_table(outcomes.where(F.col("status") == "refused"), tables_dir, "refused_changes")
-    products_keys, customer_keys = maintenance.touched_report_keys(applied, product, new_products, new_orders, new_lines)
+    products_keys, customer_keys = maintenance.touched_report_keys(applied, product, new_orders, new_lines)
     buyers = maintenance.refresh_product_buyers(read_loaded(spark, tables_dir, "product_buyers"), products_keys,
                                                 new_products, new_lines, new_orders, customer)
     write_table(buyers, tables_dir, "product_buyers_current")
