@@ -38,10 +38,13 @@ from tillroll.operators.changes import (
     once_per_seq,
     price_change_log,
 )
+from tillroll.functions.scans import prior_value
 from tillroll.sources import workspace
 
 OPENING_SEQ = -(2**63)
-EVENT_COLUMNS = ["product_id", "seq", "etype", "order_a", "order_b", "qty", "name", "price_cents", "stock", "assume"]
+WHOLE = ledger.WHOLE
+EVENT_COLUMNS = ["product_id", "lane", "seq", "etype", "order_a", "order_b", "qty", "name", "price_cents", "stock",
+                 "assume", "known_at"]
 # Upper bound on fold reruns; each rerun settles at least one more moved line.
 MAX_ROUNDS = 64
 
@@ -51,10 +54,10 @@ def _cents(price: F.Column) -> F.Column:
 
 
 def _event(df: DataFrame, **cols) -> DataFrame:
-    defaults = {"order_a": F.lit(None).cast("long"), "order_b": F.lit(None).cast("long"),
-                "qty": F.lit(None).cast("int"), "name": F.lit(None).cast("string"),
+    defaults = {"lane": F.lit(WHOLE).cast("long"), "order_a": F.lit(None).cast("long"),
+                "order_b": F.lit(None).cast("long"), "qty": F.lit(None).cast("int"), "name": F.lit(None).cast("string"),
                 "price_cents": F.lit(None).cast("long"), "stock": F.lit(None).cast("int"),
-                "assume": F.lit(None).cast("boolean")}
+                "assume": F.lit(None).cast("boolean"), "known_at": F.lit(None).cast("boolean")}
     defaults.update(cols)
     return df.select(*[defaults[c].alias(c) if c in defaults else F.col(c) for c in EVENT_COLUMNS])
 
@@ -89,58 +92,122 @@ def _static_line_checks(line_changes: DataFrame, orders: DataFrame) -> DataFrame
     return lc.withColumn("_static", reason).drop("_order_ok")
 
 
-def _line_events(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ledger events of statically valid line changes, and the moves between products."""
+def _stock_free_products(product: DataFrame, product_events: DataFrame | None, touched: DataFrame) -> DataFrame:
+    """Touched products whose stock is null from the start and that no product change gives a stock.
+
+    Their stock stays null whatever happens, so every take passes: requests
+    need no ledger and each order line can be followed on its own.
+    """
+    opening = product.select("product_id", F.col("qty_on_hand").alias("_open"), F.lit(True).alias("_loaded"))
+    free = touched.distinct().join(opening, "product_id", "left").where(F.col("_open").isNull())
+    if product_events is not None:
+        stocked = product_events.where(F.col("stock").isNotNull()).select("product_id").distinct()
+        free = free.join(stocked, "product_id", "left_anti")
+    return free.select("product_id", F.lit(True).alias("_free"))
+
+
+def _lane(product_col: str, order_col: str) -> F.Column:
+    return F.when(F.col("_free"), F.col(order_col)).otherwise(F.lit(WHOLE)).cast("long")
+
+
+def _with_free(df: DataFrame, free: DataFrame, product_col: str = "product_id") -> DataFrame:
+    f = free.withColumnRenamed("product_id", "_fp").withColumnRenamed("_free", "_free_flag")
+    return (df.join(f, F.col(product_col) == F.col("_fp"), "left")
+            .withColumn("_free", F.coalesce(F.col("_free_flag"), F.lit(False))).drop("_fp", "_free_flag"))
+
+
+def _line_events(checked: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ledger events of statically valid line changes, and the moves between ledgers.
+
+    A move is an update whose old and new line live in different ledgers: a
+    different product, or another order of a product followed line by line.
+    """
     ok = checked.where(F.col("_static").isNull())
     qty = money.default_quantity(F.col("after.quantity"))
-    inserts = _event(ok.where(F.col("op") == "insert"), product_id=F.col("after.product_id"), etype=F.lit("I"),
-                     order_b=F.col("after.order_id"), qty=qty)
-    deletes = _event(ok.where(F.col("op") == "delete"), product_id=F.col("before.product_id"), etype=F.lit("D"),
-                     order_a=F.col("before.order_id"))
-    updates = ok.where(F.col("op") == "update")
-    same = _event(updates.where(F.col("before.product_id") == F.col("after.product_id")),
-                  product_id=F.col("after.product_id"), etype=F.lit("U"), order_a=F.col("before.order_id"),
-                  order_b=F.col("after.order_id"), qty=qty)
-    moves = (updates.where(F.col("before.product_id") != F.col("after.product_id"))
+    ins = _with_free(ok.where(F.col("op") == "insert").withColumn("product_id", F.col("after.product_id")), free)
+    inserts = _event(ins, etype=F.lit("I"), order_b=F.col("after.order_id"), qty=qty,
+                     lane=F.when(F.col("_free"), F.col("after.order_id")).otherwise(F.lit(WHOLE)).cast("long"))
+    dels = _with_free(ok.where(F.col("op") == "delete").withColumn("product_id", F.col("before.product_id")), free)
+    deletes = _event(dels, etype=F.lit("D"), order_a=F.col("before.order_id"),
+                     lane=F.when(F.col("_free"), F.col("before.order_id")).otherwise(F.lit(WHOLE)).cast("long"))
+    upd = _with_free(ok.where(F.col("op") == "update").withColumn("product_id", F.col("after.product_id")), free)
+    one_ledger = ((F.col("before.product_id") == F.col("after.product_id"))
+                  & (~F.col("_free") | (F.col("before.order_id") == F.col("after.order_id"))))
+    same = _event(upd.where(one_ledger), etype=F.lit("U"), order_a=F.col("before.order_id"),
+                  order_b=F.col("after.order_id"), qty=qty,
+                  lane=F.when(F.col("_free"), F.col("after.order_id")).otherwise(F.lit(WHOLE)).cast("long"))
+    moves = (upd.where(~one_ledger)
              .select("seq", F.col("before.product_id").alias("from_product"), F.col("before.order_id").alias("from_order"),
                      F.col("after.product_id").alias("to_product"), F.col("after.order_id").alias("to_order"),
                      qty.alias("qty")))
+    moves = _with_free(moves, free, "from_product").withColumn(
+        "from_lane", F.when(F.col("_free"), F.col("from_order")).otherwise(F.lit(WHOLE)).cast("long")).drop("_free")
+    moves = _with_free(moves, free, "to_product").withColumn(
+        "to_lane", F.when(F.col("_free"), F.col("to_order")).otherwise(F.lit(WHOLE)).cast("long")).drop("_free")
     return inserts.unionByName(deletes).unionByName(same), moves
 
 
 def _move_events(moves: DataFrame, assumed: DataFrame) -> DataFrame:
     m = moves.join(assumed, "seq", "left").withColumn("assume", F.coalesce(F.col("assume"), F.lit(True)))
-    out_half = _event(m, product_id=F.col("from_product"), etype=F.lit("X"), order_a=F.col("from_order"),
-                      assume=F.col("assume"))
-    in_half = _event(m, product_id=F.col("to_product"), etype=F.lit("Y"), order_b=F.col("to_order"), qty=F.col("qty"),
-                     assume=F.col("assume"))
+    out_half = _event(m, product_id=F.col("from_product"), lane=F.col("from_lane"), etype=F.lit("X"),
+                      order_a=F.col("from_order"), assume=F.col("assume"))
+    in_half = _event(m, product_id=F.col("to_product"), lane=F.col("to_lane"), etype=F.lit("Y"),
+                     order_b=F.col("to_order"), qty=F.col("qty"), assume=F.col("assume"))
     return out_half.unionByName(in_half)
 
 
+def _pin(events: DataFrame, product: DataFrame, product_events: DataFrame | None) -> DataFrame:
+    """Give line-lane writes the product's existence and price in effect at their position.
+
+    The price is that of the latest product change before the event, or the
+    loaded price; the product exists if it was loaded or changed before.  The
+    scan is split by position ranges, so a hot product spreads over many tasks.
+    """
+    lane_writes = events.where((F.col("lane") != F.lit(WHOLE)) & F.col("etype").isin("I", "U", "Y"))
+    rest = events.where(~((F.col("lane") != F.lit(WHOLE)) & F.col("etype").isin("I", "U", "Y")))
+    rows = lane_writes.withColumn("_p", F.lit(None).cast("struct<c:bigint>"))
+    if product_events is not None:
+        touched = lane_writes.select("product_id").distinct()
+        changes_of = (product_events.join(touched, "product_id", "left_semi")
+                      .select(*[F.col(c) for c in EVENT_COLUMNS])
+                      .withColumn("_p", F.struct(F.col("price_cents").alias("c"))))
+        rows = rows.unionByName(changes_of.withColumn("etype", F.lit("_change")))
+    scanned = prior_value(rows, ["product_id"], "seq", F.col("_p"), "_prior", "last")
+    loaded = product.select(F.col("product_id").alias("_lp"), F.struct(_cents(F.col("current_price")).alias("c"))
+                            .alias("_loaded"))
+    pinned = (scanned.where(F.col("etype") != "_change")
+              .join(loaded, F.col("product_id") == F.col("_lp"), "left")
+              .withColumn("price_cents", F.coalesce(F.col("_prior"), F.col("_loaded"))["c"])
+              .withColumn("known_at", F.col("_prior").isNotNull() | F.col("_loaded").isNotNull())
+              .select(*EVENT_COLUMNS))
+    return rest.unionByName(pinned)
+
+
 def _openings(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
-    """Opening rows of the products and lines that the events touch."""
-    touched_products = events.select(F.col("product_id").alias("_pid")).distinct()
-    opening = _event(product.join(touched_products, F.col("product_id") == F.col("_pid"), "left_semi"),
+    """Opening rows of the whole-product ledgers and of the lines that the events touch."""
+    whole = events.where(F.col("lane") == F.lit(WHOLE)).select(F.col("product_id").alias("_pid")).distinct()
+    opening = _event(product.join(whole, F.col("product_id") == F.col("_pid"), "left_semi"),
                      product_id=F.col("product_id"), seq=F.lit(OPENING_SEQ), etype=F.lit("B"), name=F.col("name"),
                      price_cents=_cents(F.col("current_price")), stock=F.col("qty_on_hand"))
-    line_keys = (events.select("product_id", F.col("order_a").alias("order_id"))
-                 .unionByName(events.select("product_id", F.col("order_b").alias("order_id")))
+    line_keys = (events.select("product_id", "lane", F.col("order_a").alias("order_id"))
+                 .unionByName(events.select("product_id", "lane", F.col("order_b").alias("order_id")))
                  .where(F.col("order_id").isNotNull()).distinct())
-    open_lines = _event(lines.join(line_keys, ["order_id", "product_id"], "left_semi"),
-                        product_id=F.col("product_id"), seq=F.lit(OPENING_SEQ), etype=F.lit("L"),
+    open_lines = _event(lines.join(line_keys, ["order_id", "product_id"], "inner"),
+                        product_id=F.col("product_id"), lane=F.col("lane"), seq=F.lit(OPENING_SEQ), etype=F.lit("L"),
                         order_b=F.col("order_id"), qty=F.col("quantity"), price_cents=_cents(F.col("unit_price")))
     return opening.unionByName(open_lines)
 
 
 def _fold_events(everything: DataFrame) -> DataFrame:
-    """Fold events and opening rows per product, in commit order, one streaming pass per partition."""
+    """Fold events and opening rows per (product, lane), in commit order, one streaming pass per partition."""
     parts = int(everything.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = everything.repartition(parts, "product_id").sortWithinPartitions("product_id", "seq")
+    ordered = (everything.repartition(parts, "product_id", "lane")
+               .sortWithinPartitions("product_id", "lane", "seq"))
     return ordered.mapInArrow(ledger.fold_partition, ledger.OUT_SCHEMA)
 
 
 def _fold(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add opening rows for the products and lines the events touch, then fold per product."""
+    """Add opening rows for the ledgers and lines the events touch, then fold."""
     return _fold_events(events.unionByName(_openings(events, product, lines)))
 
 
@@ -166,44 +233,86 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
     ``product`` is the loaded product table, ``lines`` the priced order lines
     (order_id, product_id, quantity, unit_price) and ``orders`` the loaded
     orders.  Copies of a seq count once.
+
+    Products whose stock is null throughout need no stock ledger: their
+    requests are decided by a column expression, their product changes set
+    the row, and their order lines are followed one line per ledger.  Only
+    products that carry stock are folded whole.
     """
     static_refusals = []
+    decided = []
     events = []
-    moves = None
+    product_events = None
+    checked = None
+    touched = []
     if changes.product_changes is not None:
         pc = once_per_seq(changes.product_changes)
         bad = pc.where(F.col("after").isNull() | F.col("after.product_id").isNull())
         static_refusals.append(bad.select("seq", F.lit(PRODUCT_CHANGES).alias("source"),
                                           F.lit("null_key").alias("reason")))
-        events.append(_event(pc.where(F.col("after.product_id").isNotNull()), product_id=F.col("after.product_id"),
-                             etype=F.lit("P"), name=F.col("after.name"),
-                             price_cents=_cents(F.col("after.current_price")), stock=F.col("after.qty_on_hand")))
+        product_events = _event(pc.where(F.col("after.product_id").isNotNull()), product_id=F.col("after.product_id"),
+                                etype=F.lit("P"), name=F.col("after.name"),
+                                price_cents=_cents(F.col("after.current_price")), stock=F.col("after.qty_on_hand"))
+        touched.append(product_events.select("product_id"))
     if changes.stock_requests is not None:
         sr = once_per_seq(changes.stock_requests)
         static_refusals.append(sr.where(~F.col("kind").isin("reserve", "return") | F.col("product_id").isNull())
                                .select("seq", F.lit(STOCK_REQUESTS).alias("source"), F.lit("bad_request").alias("reason")))
         valid = sr.where(F.col("kind").isin("reserve", "return") & F.col("product_id").isNotNull())
-        events.append(_event(valid, product_id=F.col("product_id"),
-                             etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity")))
+        request_events = _event(valid, product_id=F.col("product_id"),
+                                etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity"))
+        touched.append(request_events.select("product_id"))
     if changes.line_changes is not None:
         checked = _static_line_checks(once_per_seq(changes.line_changes), orders)
         static_refusals.append(checked.where(F.col("_static").isNotNull())
                                .select("seq", F.lit(LINE_CHANGES).alias("source"), F.col("_static").alias("reason")))
-        line_events, moves = _line_events(checked)
+        images = checked.where(F.col("_static").isNull())
+        touched.append(images.select(F.col("before.product_id").alias("product_id")).where(F.col("product_id").isNotNull()))
+        touched.append(images.select(F.col("after.product_id").alias("product_id")).where(F.col("product_id").isNotNull()))
+    all_touched = touched[0]
+    for t in touched[1:]:
+        all_touched = all_touched.unionByName(t)
+    free = _save(_stock_free_products(product, product_events, all_touched))
+
+    free_products = None
+    if product_events is not None:
+        flagged = _with_free(product_events, free)
+        events.append(flagged.where(~F.col("_free")).select(*EVENT_COLUMNS))
+        free_changes = flagged.where(F.col("_free"))
+        decided.append(free_changes.select("seq", F.lit(PRODUCT_CHANGES).alias("source"), F.lit(True).alias("ok"),
+                                           F.lit(None).cast("string").alias("reason")))
+        free_products = (free_changes.groupBy("product_id")
+                         .agg(F.max_by(F.struct("name", "price_cents"), "seq").alias("_last"))
+                         .select("product_id", F.col("_last.name").alias("name"),
+                                 as_price(F.col("_last.price_cents")).alias("current_price"),
+                                 F.lit(None).cast("int").alias("qty_on_hand")))
+    if changes.stock_requests is not None:
+        flagged = _with_free(request_events, free)
+        events.append(flagged.where(~F.col("_free")).select(*EVENT_COLUMNS))
+        decided.append(flagged.where(F.col("_free")).select(
+            "seq", F.lit(STOCK_REQUESTS).alias("source"), F.col("qty").isNotNull().alias("ok"),
+            F.when(F.col("qty").isNull(), "null_quantity").alias("reason")))
+    moves = None
+    if checked is not None:
+        line_events, moves = _line_events(checked, free)
         events.append(line_events)
+
     base = events[0]
     for e in events[1:]:
         base = base.unionByName(e)
+    base = _pin(base, product, product_events)
 
     if moves is None:
         folded = _save(_fold(base, product, lines))
     else:
-        folded = _settle_moves(base, _save(moves), product, lines)
+        folded = _settle_moves(base, _save(moves), product, lines, product_events)
 
-    outcomes = _outcomes(folded, static_refusals)
+    outcomes = _outcomes(folded, static_refusals, decided)
     product_rows = (folded.where(F.col("rec") == "product")
                     .select("product_id", "name", as_price(F.col("price_cents")).alias("current_price"),
                             F.col("stock").alias("qty_on_hand")))
+    if free_products is not None:
+        product_rows = product_rows.unionByName(free_products)
     line_rows = (folded.where(F.col("rec") == "line")
                  .select("order_id", "product_id", "quantity", as_price(F.col("unit_cents")).alias("unit_price"),
                          "present"))
@@ -216,23 +325,25 @@ def _source_of(etype: F.Column) -> F.Column:
             .otherwise(LINE_CHANGES))
 
 
-def _settle_moves(base: DataFrame, moves: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
+def _settle_moves(base: DataFrame, moves: DataFrame, product: DataFrame, lines: DataFrame,
+                  product_events: DataFrame | None) -> DataFrame:
     """Fold with moved lines assumed applied, then refold until every move's verdict matches its assumption.
 
     Events and opening rows are materialised once.  From the second round on
-    only products holding a half of some move are folded again: the ledgers
-    of all other products never see an assumption, so their first results stand.
+    only the ledgers holding a half of some move are folded again: all other
+    ledgers never see an assumption, so their first results stand.
     """
     spark = base.sparkSession
     assumed = spark.createDataFrame([], "seq bigint, assume boolean")
-    halves = _move_events(moves, assumed)
+    halves = _pin(_move_events(moves, assumed), product, product_events)
     prepared = _save(base.unionByName(_openings(base.unionByName(halves), product, lines)))
-    move_products = (moves.select(F.col("from_product").alias("product_id"))
-                     .unionByName(moves.select(F.col("to_product").alias("product_id"))).distinct())
+    halves = _save(halves)
+    ledgers = halves.select("product_id", "lane").distinct()
     first = _save(_fold_events(prepared.unionByName(halves)))
-    steady = first.join(move_products, "product_id", "left_anti")
-    involved = prepared.join(move_products, "product_id", "left_semi")
-    folded_moving = first.join(move_products, "product_id", "left_semi")
+    steady = first.join(ledgers, ["product_id", "lane"], "left_anti")
+    involved = prepared.join(ledgers, ["product_id", "lane"], "left_semi")
+    moving_first = first.join(ledgers, ["product_id", "lane"], "left_semi")
+    folded_moving = moving_first
     for _ in range(MAX_ROUNDS):
         verdicts = (folded_moving.where((F.col("rec") == "outcome") & F.col("etype").isin("X", "Y"))
                     .groupBy("seq").agg(F.min(F.col("ok").cast("int")).cast("boolean").alias("decided")))
@@ -241,11 +352,13 @@ def _settle_moves(base: DataFrame, moves: DataFrame, product: DataFrame, lines:
         if previous.join(verdicts, "seq").where(F.col("assume") != F.col("decided")).limit(1).count() == 0:
             return steady.unionByName(folded_moving)
         assumed = _save(verdicts.select("seq", F.col("decided").alias("assume")))
-        folded_moving = _save(_fold_events(involved.unionByName(_move_events(moves, assumed))))
+        refreshed = halves.drop("assume").join(assumed, "seq", "left").withColumn(
+            "assume", F.coalesce(F.col("assume"), F.lit(True))).select(*EVENT_COLUMNS)
+        folded_moving = _save(_fold_events(involved.unionByName(refreshed)))
     raise RuntimeError("moved order lines did not settle")
 
 
-def _outcomes(folded: DataFrame, static_refusals: list[DataFrame]) -> DataFrame:
+def _outcomes(folded: DataFrame, static_refusals: list[DataFrame], decided_rows: list[DataFrame]) -> DataFrame:
     rows = folded.where(F.col("rec") == "outcome")
     single = rows.where(~F.col("etype").isin("X", "Y")).select("seq", _source_of(F.col("etype")).alias("source"), "ok", "reason")
     moved = (rows.where(F.col("etype").isin("X", "Y")).groupBy("seq")
@@ -253,6 +366,8 @@ def _outcomes(folded: DataFrame, static_refusals: list[DataFrame]) -> DataFrame:
                   F.min(F.when(~F.col("ok"), F.col("reason"))).alias("reason"))
              .select("seq", F.lit(LINE_CHANGES).alias("source"), "ok", "reason"))
     decided = single.unionByName(moved)
+    for r in decided_rows:
+        decided = decided.unionByName(r.select("seq", "source", "ok", "reason"))
     for r in static_refusals:
         decided = decided.unionByName(r.select("seq", "source", F.lit(False).alias("ok"), "reason"))
     return decided.select("seq", "source", F.when(F.col("ok"), "applied").otherwise("refused").alias("status"),
@@ -343,14 +458,25 @@ def refresh_customer_purchases(stored: DataFrame, keys: DataFrame, customer: Dat
 
 
 def decide_stock_requests(requests: DataFrame, product: DataFrame) -> DataFrame:
-    """Per-request stock decisions in seq order per product, with the balance after each."""
-    sr = once_per_seq(requests)
-    valid = sr.where(F.col("kind").isin("reserve", "return"))
-    events = _event(valid, product_id=F.col("product_id"),
+    """Per-request stock decisions in seq order per product, with the balance after each.
+
+    Requests of products with a null or no opening stock are decided by a
+    column expression (their balance stays null); only products that carry
+    stock go through the ledger fold.
+    """
+    sr = once_per_seq(requests).where(F.col("kind").isin("reserve", "return"))
+    stocked = product.where(F.col("qty_on_hand").isNotNull()).select(F.col("product_id").alias("_sp"),
+                                                                    F.lit(True).alias("_stocked"))
+    flagged = sr.join(stocked, F.col("product_id") == F.col("_sp"), "left")
+    free = (flagged.where(F.col("_stocked").isNull())
+            .select("seq", "product_id", F.when(F.col("quantity").isNull(), "refused").otherwise("accepted")
+                    .alias("status"), F.lit(None).cast("int").alias("balance")))
+    events = _event(flagged.where(F.col("_stocked")), product_id=F.col("product_id"),
                     etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity"))
     empty_lines = product.sparkSession.createDataFrame([], "order_id bigint, product_id bigint, quantity int, "
                                                            "unit_price decimal(6,2)")
     folded = _fold(events, product, empty_lines)
-    return (folded.where(F.col("rec") == "outcome")
-            .select("seq", "product_id", F.when(F.col("ok"), "accepted").otherwise("refused").alias("status"),
-                    "balance"))
+    decided = (folded.where(F.col("rec") == "outcome")
+               .select("seq", "product_id", F.when(F.col("ok"), "accepted").otherwise("refused").alias("status"),
+                       "balance"))
+    return decided.unionByName(free)
