@@ -227,6 +227,11 @@ def _save(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Store an input in the shared checkpoint folder so later plans start from it, not from its lineage."""
+    return _save(df)
+
+
 def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, orders: DataFrame) -> Applied:
     """Apply the changes one at a time by ascending seq, as one distributed job.
 
@@ -263,7 +268,7 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
                                 etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity"))
         touched.append(request_events.select("product_id"))
     if changes.line_changes is not None:
-        checked = _static_line_checks(once_per_seq(changes.line_changes), orders)
+        checked = _save(_static_line_checks(once_per_seq(changes.line_changes), orders))
         static_refusals.append(checked.where(F.col("_static").isNotNull())
                                .select("seq", F.lit(LINE_CHANGES).alias("source"), F.col("_static").alias("reason")))
         images = checked.where(F.col("_static").isNull())
@@ -300,12 +305,12 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
     base = events[0]
     for e in events[1:]:
         base = base.unionByName(e)
-    base = _pin(base, product, product_events)
-
-    if moves is None:
-        folded = _save(_fold(base, product, lines))
-    else:
-        folded = _settle_moves(base, _save(moves), product, lines, product_events)
+    if moves is not None:
+        moves = _save(moves)
+        base = base.unionByName(_move_events(moves, base.sparkSession.createDataFrame([], "seq bigint, assume boolean")))
+    pinned = _pin(_save(base), product, product_events)
+    prepared = _save(pinned.unionByName(_openings(pinned, product, lines)))
+    folded = _save(_fold_events(prepared)) if moves is None else _settle_moves(prepared, moves)
 
     outcomes = _outcomes(folded, static_refusals, decided)
     product_rows = (folded.where(F.col("rec") == "product")
@@ -325,35 +330,31 @@ def _source_of(etype: F.Column) -> F.Column:
             .otherwise(LINE_CHANGES))
 
 
-def _settle_moves(base: DataFrame, moves: DataFrame, product: DataFrame, lines: DataFrame,
-                  product_events: DataFrame | None) -> DataFrame:
+def _settle_moves(prepared: DataFrame, moves: DataFrame) -> DataFrame:
     """Fold with moved lines assumed applied, then refold until every move's verdict matches its assumption.
 
-    Events and opening rows are materialised once.  From the second round on
-    only the ledgers holding a half of some move are folded again: all other
-    ledgers never see an assumption, so their first results stand.
+    ``prepared`` holds every event, both halves of each move (assumed
+    applied) and the opening rows.  From the second round on only the ledgers
+    holding a half of some move are folded again: all other ledgers never see
+    an assumption, so their first results stand.
     """
-    spark = base.sparkSession
-    assumed = spark.createDataFrame([], "seq bigint, assume boolean")
-    halves = _pin(_move_events(moves, assumed), product, product_events)
-    prepared = _save(base.unionByName(_openings(base.unionByName(halves), product, lines)))
-    halves = _save(halves)
-    ledgers = halves.select("product_id", "lane").distinct()
-    first = _save(_fold_events(prepared.unionByName(halves)))
+    is_half = F.col("etype").isin("X", "Y")
+    halves = prepared.where(is_half)
+    ledgers = _save(halves.select("product_id", "lane").distinct())
+    first = _save(_fold_events(prepared))
     steady = first.join(ledgers, ["product_id", "lane"], "left_anti")
-    involved = prepared.join(ledgers, ["product_id", "lane"], "left_semi")
-    moving_first = first.join(ledgers, ["product_id", "lane"], "left_semi")
-    folded_moving = moving_first
+    involved = _save(prepared.where(~is_half).join(ledgers, ["product_id", "lane"], "left_semi"))
+    folded_moving = first.join(ledgers, ["product_id", "lane"], "left_semi")
+    assumed = None
     for _ in range(MAX_ROUNDS):
         verdicts = (folded_moving.where((F.col("rec") == "outcome") & F.col("etype").isin("X", "Y"))
                     .groupBy("seq").agg(F.min(F.col("ok").cast("int")).cast("boolean").alias("decided")))
-        previous = moves.select("seq").join(assumed, "seq", "left").select(
-            "seq", F.coalesce(F.col("assume"), F.lit(True)).alias("assume"))
+        previous = (moves.select("seq", F.lit(True).alias("assume")) if assumed is None else assumed)
         if previous.join(verdicts, "seq").where(F.col("assume") != F.col("decided")).limit(1).count() == 0:
             return steady.unionByName(folded_moving)
         assumed = _save(verdicts.select("seq", F.col("decided").alias("assume")))
-        refreshed = halves.drop("assume").join(assumed, "seq", "left").withColumn(
-            "assume", F.coalesce(F.col("assume"), F.lit(True))).select(*EVENT_COLUMNS)
+        refreshed = (halves.drop("assume").join(assumed, "seq", "left")
+                     .withColumn("assume", F.coalesce(F.col("assume"), F.lit(True))).select(*EVENT_COLUMNS))
         folded_moving = _save(_fold_events(involved.unionByName(refreshed)))
     raise RuntimeError("moved order lines did not settle")
 

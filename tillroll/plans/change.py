@@ -93,7 +93,13 @@ def restock(spark: SparkSession, folder: str) -> DataFrame:
 # -- applying changes to the tables ----------------------------------------------------------------
 
 def _apply(t: Loaded, change_set: ChangeSet) -> Applied:
-    return maintenance.apply_change_set(change_set, t.product, t.priced_lines, t.order)
+    return maintenance.apply_change_set(change_set, *_starting_tables(t))
+
+
+def _starting_tables(t: Loaded):
+    """Product, priced lines and orders, materialised once so the change plans start from stored data."""
+    return (maintenance.materialise(t.product), maintenance.materialise(t.priced_lines),
+            maintenance.materialise(t.order))
 
 
 def final_order_lines(spark: SparkSession, folder: str) -> DataFrame:
