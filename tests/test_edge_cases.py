@@ -155,3 +155,15 @@ def test_document_text_keeps_nulls_and_scale(spark):
     text = documents.to_document_text(docs).first().document
     assert text == ('{"Name":"Al Ng","Address:":null,"Orders":[{"OrderID":7,"OrderTotal":2000.00,'
                     '"OrderDate":"2024-01-02","Products":null}]}')
+
+
+def test_summary_text_without_totals_drops_key(spark):
+    docs = spark.createDataFrame([(1, "Al Ng", [(7, Decimal("3.00"), [("Chair", Decimal("3.00"))])])],
+                                 "customer_id long, Name string, orders array<struct<orderID:long,"
+                                 "OrderTotal:decimal(8,2),products:array<struct<`product name`:string,"
+                                 "LineTotal:decimal(7,2)>>>>")
+    with_total = documents.summary_document_text(docs, True).first().document
+    without = documents.summary_document_text(docs, False).first().document
+    assert with_total == ('{"Name":"Al Ng","orders":[{"orderID":7,"OrderTotal":3.00,'
+                          '"products":[{"product name":"Chair","LineTotal":3.00}]}]}')
+    assert without == '{"Name":"Al Ng","orders":[{"orderID":7,"products":[{"product name":"Chair","LineTotal":3.00}]}]}'

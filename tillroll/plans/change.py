@@ -80,6 +80,24 @@ def reserve_stock_per_request(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.decide_stock_requests(t.raw("stock_requests"), t.product)
 
 
+def run_stock_decisions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Decide every stock request per product in seq order; store the decisions and the final stock.
+
+    The final stock of a product is its opening stock if it had no accepted
+    request, else the balance after its last request.
+    """
+    t = Loaded(spark, input_dir)
+    decisions = write_table(maintenance.decide_stock_requests(t.raw("stock_requests"), t.product), output_dir,
+                            "stock_decisions")
+    last = decisions.groupBy("product_id").agg(F.max_by("balance", "seq").alias("_balance"),
+                                               F.lit(True).alias("_decided"))
+    final = (t.product.join(last, "product_id", "left")
+             .select("product_id", "name", "current_price",
+                     F.when(F.col("_decided"), F.col("_balance")).otherwise(F.col("qty_on_hand")).alias("qty_on_hand")))
+    write_table(final, output_dir, "product_stock")
+    return decisions
+
+
 def reserve_stock_strict(spark: SparkSession, folder: str, headroom: int = 0) -> DataFrame:
     t = Loaded(spark, folder)
     return inventory.reserve_stock_strict(t.product, t.raw("stock_requests"), headroom)
