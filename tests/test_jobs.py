@@ -44,3 +44,20 @@ def test_export_round_trip(spark, sf001):
     owned = read_loaded(spark, out, "order").where(F.col("customer_id").isNotNull()).select("order_id")
     expected = read_loaded(spark, out, "order_line").join(owned, "order_id", "left_semi")
     assert lines.agg(F.sum("Quantity")).first()[0] == expected.agg(F.sum("quantity")).first()[0]
+
+
+def test_csv_feeds_read_like_parquet(spark, odd):
+    from tillroll.sources.feeds import read_csv_feed, read_feed
+
+    work = tempfile.mkdtemp(prefix="csv-")
+    for name in ["product_feed", "customer_feed", "order_feed", "order_units"]:
+        df = read_feed(spark, odd, name)
+        path = os.path.join(work, name)
+        df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+            .option("ignoreTrailingWhiteSpace", False).csv(path)
+        back = read_csv_feed(spark, path, name)
+        assert back.schema == df.schema
+        # CSV has no way to tell an empty text from a missing one; compare with empty text read as missing.
+        want = df.select([F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                          for c, t in df.dtypes])
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -36,6 +36,8 @@ def read_csv_feed(spark: SparkSession, path: str, name: str, null_value: str | N
     text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
     reader = spark.read.schema(text_schema).option("header", True).option("escape", escape)
     reader = reader.option("enforceSchema", True).option("mode", "PERMISSIVE")
+    # Keep blanks around values: cleaning rules decide what outer white space means.
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     df = reader.csv(path)
