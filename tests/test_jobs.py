@@ -61,3 +61,41 @@ def test_csv_feeds_read_like_parquet(spark, odd):
         want = df.select([F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
                           for c, t in df.dtypes])
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_chosen_documents_equal_full_ones(spark, sf001):
+    from tillroll.plans.export import customer_documents
+
+    full = {r.customer_id: r for r in customer_documents(spark, sf001).where(F.col("customer_id").isin(0, 1, 7)).collect()}
+    chosen = {r.customer_id: r for r in customer_documents(spark, sf001, ids=[7, 1, 0, 1]).collect()}
+    assert chosen == full
+
+
+def test_suggestions_beat_random_products_on_held_out_orders(spark, sf01):
+    """Suggestions learned from earlier orders hit later purchases more often than arbitrary unbought products."""
+    from tillroll.operators.recommend import recommend_products
+    from tillroll.plans.tables import Loaded
+
+    t = Loaded(spark, sf01)
+    orders = t.order.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != 0))
+    cut = orders.approxQuantile("order_id", [0.8], 0.001)[0]
+    train_orders, test_orders = orders.where(F.col("order_id") <= cut), orders.where(F.col("order_id") > cut)
+    lines = t.order_line
+    train_lines = lines.join(train_orders.select("order_id"), "order_id", "left_semi")
+    owned = train_lines.join(train_orders, "order_id").select("customer_id", "product_id").distinct()
+    later = (lines.join(test_orders, "order_id").select("customer_id", "product_id").distinct()
+             .join(owned, ["customer_id", "product_id"], "left_anti"))
+    suggested = recommend_products(train_lines, train_orders, k=5, min_orders=2).select("customer_id", "product_id")
+    # Baseline: the first five unbought products of one list in an order unrelated to purchases.
+    shuffled = [r.product_id for r in t.product.select("product_id")
+                .orderBy(F.xxhash64("product_id")).limit(60).collect()]
+    candidates = (suggested.select("customer_id").distinct()
+                  .withColumn("product_id", F.explode(F.array(*[F.lit(p) for p in shuffled])))
+                  .withColumn("_h", F.xxhash64("product_id"))
+                  .join(owned, ["customer_id", "product_id"], "left_anti"))
+    from pyspark.sql import Window
+    arbitrary = (candidates.withColumn("_r", F.row_number().over(Window.partitionBy("customer_id").orderBy("_h")))
+                 .where(F.col("_r") <= 5).select("customer_id", "product_id"))
+    hits = suggested.join(later, ["customer_id", "product_id"]).count()
+    arbitrary_hits = arbitrary.join(later, ["customer_id", "product_id"]).count()
+    assert hits > 2 * arbitrary_hits
