@@ -73,7 +73,10 @@ def extract_cities(feed: DataFrame) -> DataFrame:
 
 
 def load_orders(feed: DataFrame, customer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One order per id; orders of an unknown (non-null) customer are rejects."""
+    """One order per id; orders of an unknown (non-null) customer are rejects.
+
+    ``customer`` only needs a customer_id column: the loaded customers or their ids.
+    """
     orders = feed.dropDuplicates(["order_id"])
     known = customer.select(F.col("customer_id").alias("_cid"))
     unknown = (orders.where(F.col("customer_id").isNotNull())
@@ -87,14 +90,16 @@ def load_orders(feed: DataFrame, customer: DataFrame) -> tuple[DataFrame, DataFr
 def rollup_order_units(units: DataFrame, order: DataFrame, product: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Count repeated unit rows into order-line quantities, for known orders and products.
 
+    ``order`` and ``product`` only need their id columns.
+
     Units are counted per (order, product) before any join, so the large unit
     feed is reduced map-side and only one row per line meets the key checks.
     Rejected unit rows keep their multiplicity: quantity plus rejects equals
     the number of unit rows.
     """
     counted = units.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    orders = order.select(F.col("order_id").alias("_oid"), F.lit(True).alias("_order_known"))
-    products = product.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_product_known"))
+    orders = order.select(F.col("order_id").alias("_oid")).distinct().withColumn("_order_known", F.lit(True))
+    products = product.select(F.col("product_id").alias("_pid")).distinct().withColumn("_product_known", F.lit(True))
     checked = (counted
                .join(orders, F.col("order_id") == F.col("_oid"), "left")
                .join(products, F.col("product_id") == F.col("_pid"), "left"))

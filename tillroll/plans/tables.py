@@ -33,13 +33,23 @@ class Loaded:
     def _customers(self):
         return ingest.load_customers(self.raw("customer_feed"))
 
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        """Ids of the loaded customers: every distinct id of the feed keeps exactly one row."""
+        return self.raw("customer_feed").select("customer_id").distinct()
+
+    @cached_property
+    def product_ids(self) -> DataFrame:
+        """Ids of the loaded products: every distinct id of the feed keeps exactly one row."""
+        return self.raw("product_feed").select("product_id").distinct()
+
     @cached_property
     def _orders(self):
-        return ingest.load_orders(self.raw("order_feed"), self.customer)
+        return ingest.load_orders(self.raw("order_feed"), self.customer_ids)
 
     @cached_property
     def _lines(self):
-        return ingest.rollup_order_units(self.raw("order_units"), self.order, self.product)
+        return ingest.rollup_order_units(self.raw("order_units"), self.order, self.product_ids)
 
     @property
     def product(self) -> DataFrame:
