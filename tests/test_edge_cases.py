@@ -167,3 +167,17 @@ def test_summary_text_without_totals_drops_key(spark):
     assert with_total == ('{"Name":"Al Ng","orders":[{"orderID":7,"OrderTotal":3.00,'
                           '"products":[{"product name":"Chair","LineTotal":3.00}]}]}')
     assert without == '{"Name":"Al Ng","orders":[{"orderID":7,"products":[{"product name":"Chair","LineTotal":3.00}]}]}'
+
+
+def _fold_order(v):
+    return (v is not None, v.rstrip(" ").lower() if v is not None else "")
+
+
+def test_sorted_reports_keep_their_order(spark, sf001):
+    from tillroll.plans import price, report
+
+    names = [(r.LN, r.FN) for r in report.customer_names(spark, sf001).collect()]
+    keys = [(_fold_order(ln), _fold_order(fn)) for ln, fn in names]
+    assert keys == sorted(keys)
+    details = [(r.orderID, r.productID) for r in price.order_line_details(spark, sf001).collect()]
+    assert details == sorted(details)

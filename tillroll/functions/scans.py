@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 256
 
 
-def _ranged(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
+def with_ranges(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
@@ -45,7 +45,7 @@ def prior_value(df: DataFrame, keys: list[str], order_col: str, value: Column, o
     """Add ``out_col``: over rows of the same keys with a smaller ``order_col``,
     the last non-null ``value`` (``how="last"``) or the largest (``how="max"``).
     """
-    d = _ranged(df.withColumn("_v", value), order_col, ranges)
+    d = with_ranges(df.withColumn("_v", value), order_col, ranges)
     inside = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     if how == "last":
         d = d.withColumn("_in", F.last("_v", ignorenulls=True).over(inside))

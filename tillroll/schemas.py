@@ -5,7 +5,6 @@ whose columns drift fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -141,4 +140,3 @@ OUTCOMES = _struct(
     ("status", StringType()),
     ("reason", StringType()),
 )
-STORED_FLAG = BooleanType()
