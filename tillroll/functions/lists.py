@@ -4,7 +4,8 @@ A report row such as "every buyer of a product" can hold a large share of all
 customers for a popular product.  The list is therefore built in two rounds:
 
 1. distinct (group, id) pairs are grouped by (group, id range) and each range
-   is joined into a partial string sorted by id;
+   is joined into a partial string sorted by id; ranges cut the span of the
+   ids (taken from the id table, one narrow scan) into equal parts;
 2. the partial strings of a group are joined in range order.
 
 Round 1 spreads a hot group over many tasks.  Round 2 only concatenates one
@@ -14,15 +15,34 @@ of its final value, which the report has to hold anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ids are split into ranges of this width before the first round.
+# Without known id bounds, ids are split into ranges of 2**ID_RANGE_BITS.
 ID_RANGE_BITS = 14
+# With known id bounds, the id span is cut into this many ranges.
+ID_RANGES = 256
+
+
+def id_bounds(ids: DataFrame, col: str) -> tuple | None:
+    """Smallest and largest value of an id column: one narrow scan, used to size id ranges."""
+    row = ids.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
+def _id_range(id_col: str, bounds: tuple | None) -> Column:
+    if bounds is None:
+        return F.shiftright(F.col(id_col), ID_RANGE_BITS)
+    lo, hi = bounds
+    width = max(1, math.ceil((hi - lo + 1) / ID_RANGES))
+    # Ids outside the bounds still land in some range; order across ranges is kept by the floor.
+    return F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def ordered_list(pairs: DataFrame, group_col: str, id_col: str, label_col: str, sep: str,
-                 out_col: str) -> DataFrame:
+                 out_col: str, bounds: tuple | None = None) -> DataFrame:
     """One row per group: distinct labels sorted by numeric id, joined by ``sep``.
 
     ``pairs`` holds (group_col, id_col, label_col); repeated (group, id) pairs
@@ -32,7 +52,7 @@ def ordered_list(pairs: DataFrame, group_col: str, id_col: str, label_col: str,
     """
     distinct = (pairs.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
                 .groupBy(group_col, id_col).agg(F.min(label_col).alias("_label")))
-    ranged = distinct.withColumn("_range", F.shiftright(F.col(id_col), ID_RANGE_BITS))
+    ranged = distinct.withColumn("_range", _id_range(id_col, bounds))
     partial = (ranged.groupBy(group_col, "_range")
                .agg(F.array_join(
                    F.transform(F.array_sort(F.collect_list(F.struct(F.col(id_col).alias("k"),
@@ -47,7 +67,7 @@ def ordered_list(pairs: DataFrame, group_col: str, id_col: str, label_col: str,
 
 
 def ordered_array(rows: DataFrame, group_col: str, key_col: str, fields: list[tuple[str, F.Column]],
-                  out_col: str) -> DataFrame:
+                  out_col: str, bounds: tuple | None = None) -> DataFrame:
     """One row per group: an array of structs built from ``fields``, sorted by ``key_col``.
 
     Built in the same two rounds as :func:`ordered_list`: partial arrays per
@@ -55,7 +75,7 @@ def ordered_array(rows: DataFrame, group_col: str, key_col: str, fields: list[tu
     range order.  The key itself is not part of the entries.
     """
     entry = F.struct(F.col(key_col).alias("_k"), *[c.alias(n) for n, c in fields])
-    ranged = rows.select(F.col(group_col), F.shiftright(F.col(key_col), ID_RANGE_BITS).alias("_range"),
+    ranged = rows.select(F.col(group_col), _id_range(key_col, bounds).alias("_range"),
                          entry.alias("_e"))
     partial = (ranged.groupBy(group_col, "_range")
                .agg(F.transform(F.array_sort(F.collect_list("_e")),

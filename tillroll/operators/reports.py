@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lists import ordered_list
+from tillroll.functions.lists import id_bounds, ordered_list
 from tillroll.functions.text import fold_key
 
 
@@ -44,7 +44,8 @@ def product_buyers(product: DataFrame, lines: DataFrame, orders: DataFrame, cust
     labelled = (buyer_pairs(lines, orders)
                 .join(names, F.col("customer_id") == F.col("_cid"), "inner")
                 .select("product_id", "customer_id", "label"))
-    lists = ordered_list(labelled, "product_id", "customer_id", "label", ",", "customers")
+    lists = ordered_list(labelled, "product_id", "customer_id", "label", ",", "customers",
+                         id_bounds(customer, "customer_id"))
     return (product.select(F.col("product_id").alias("productID"), F.col("name").alias("productName"))
             .join(lists, F.col("productID") == F.col("product_id"), "left")
             .select("productID", "productName", "customers"))
@@ -57,7 +58,8 @@ def customer_purchases(customer: DataFrame, orders: DataFrame, lines: DataFrame,
     labelled = (buyer_pairs(lines, orders)
                 .join(names, F.col("product_id") == F.col("_pid"), "inner")
                 .select("customer_id", "product_id", "label"))
-    lists = ordered_list(labelled, "customer_id", "product_id", "label", "|", "products")
+    lists = ordered_list(labelled, "customer_id", "product_id", "label", "|", "products",
+                         id_bounds(product, "product_id"))
     return (customer.select(F.col("customer_id").alias("ID"), F.col("first_name").alias("firstName"),
                             F.col("last_name").alias("lastName"))
             .join(lists, F.col("ID") == F.col("customer_id"), "left")
