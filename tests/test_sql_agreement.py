@@ -51,7 +51,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_root, folder_name, name):
     import os
