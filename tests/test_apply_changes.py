@@ -37,7 +37,7 @@ def _check(spark, folder, streams):
 ALL = ("product_changes", "line_changes", "stock_requests")
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf01"])
 def test_all_streams_match_sequential(spark, request, which):
     _check(spark, request.getfixturevalue(which), ALL)
 
