@@ -13,10 +13,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared work folder: ``spark.checkpoint.dir``, else the session's table warehouse.
+
+    Both are cluster-wide locations named by the session's configuration; the
+    warehouse is only used when no checkpoint folder is configured.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = jdir.get() if jdir.isDefined() else None
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        folder = f"{warehouse.rstrip('/')}/_tillroll_work" if warehouse else None
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return folder.rstrip("/")
