@@ -1,0 +1,54 @@
+"""Per-product stock decisions kept in streaming state.
+
+Runs in Python workers under ``applyInPandasWithState``; the module's code is
+sent with each task so executors need no copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STOCK_STATE = "started boolean, known boolean, balance int, last_seq bigint"
+DECISIONS = "seq bigint, product_id bigint, status string, balance int"
+
+
+def decide_product(key, frames, state):
+    """Decide one product's requests of this micro-batch in seq order, carrying its balance."""
+    if state.exists:
+        started, known, balance, last_seq = state.get
+    else:
+        started, known, balance, last_seq = False, False, None, None
+    out = []
+    pdf = pd.concat(list(frames)).sort_values("seq", kind="stable")
+    for seq, kind, qty, opening, opening_known in zip(pdf["seq"].tolist(), pdf["kind"].tolist(),
+                                                      pdf["quantity"].tolist(), pdf["opening"].tolist(),
+                                                      pdf["opening_known"].tolist()):
+        if not started:
+            started = True
+            known = bool(opening_known)
+            balance = None if pd.isna(opening) else int(opening)
+        if last_seq is not None and seq <= last_seq:
+            out.append((seq, key[0], "refused", None if balance is None else balance))
+            continue
+        last_seq = seq
+        qty = None if pd.isna(qty) else int(qty)
+        status = "accepted"
+        if qty is None:
+            status = "refused"
+        elif known and kind == "reserve":
+            if balance is not None and balance < qty:
+                status = "refused"
+            elif balance is not None:
+                balance -= qty
+        elif known and kind == "return":
+            if balance is not None:
+                balance += qty
+        out.append((seq, key[0], status, balance if known else None))
+    state.update((started, known, balance, last_seq))
+    yield pd.DataFrame.from_records(out, columns=["seq", "product_id", "status", "balance"]).astype(
+        {"seq": "int64", "product_id": "int64", "balance": "Int64"})
