@@ -1,4 +1,4 @@
-"""Plain-Python sequential reference for applying changes, used only by tests.
+"""Plain-Python sequential applier of changes, used only by tests as an independent check.
 
 It walks every change of all three streams in one loop by ascending seq and
 keeps the whole state in dictionaries, the way one statement per change
