@@ -150,7 +150,7 @@ def median_seq(t: Loaded):
     parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (seqs.distinct().repartitionByRange(parts, "seq")
               .withColumn("_part", F.spark_partition_id()))
-    placed = workspace_checkpoint(placed)
+    placed = maintenance.materialise(placed)
     counts = sorted((r["_part"], r["n"]) for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     total = sum(n for _, n in counts)
     if total == 0:
@@ -164,11 +164,6 @@ def median_seq(t: Loaded):
     return None
 
 
-def workspace_checkpoint(df: DataFrame) -> DataFrame:
-    workspace.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def order_lines_as_of(spark: SparkSession, folder: str, as_of_seq=None) -> DataFrame:
     t = Loaded(spark, folder)
     if as_of_seq is None:
