@@ -5,6 +5,7 @@
     python -m tillroll price   --tables TABLES
     python -m tillroll apply   --input FEEDS --tables TABLES
     python -m tillroll export  --tables TABLES --output OUT [--per-customer]
+    python -m tillroll summary --input FEEDS --output OUT [--without-totals]
     python -m tillroll stock   --input FEEDS --output OUT
 
 Run under spark-submit on a cluster (ship the package with --py-files); the
@@ -21,11 +22,12 @@ from tillroll.session import build_session
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["load", "reports", "price", "apply", "export", "stock"])
+    parser.add_argument("job", choices=["load", "reports", "price", "apply", "export", "summary", "stock"])
     parser.add_argument("--input", help="folder of the raw feeds and change tables")
     parser.add_argument("--tables", help="folder of the loaded tables")
     parser.add_argument("--output", help="output folder")
     parser.add_argument("--per-customer", action="store_true", help="export one folder per customer id")
+    parser.add_argument("--without-totals", action="store_true", help="summary documents without order totals")
     parser.add_argument("--master", default=None, help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
 
@@ -42,9 +44,11 @@ def main(argv=None) -> None:
         result = change.run_apply(spark, args.tables, args.input)
     elif args.job == "export":
         result = export.run_export(spark, args.tables, args.output, args.per_customer)
+    elif args.job == "summary":
+        result = export.run_summary_export(spark, args.input, args.output, not args.without_totals)
     else:
         result = change.run_stock_decisions(spark, args.input, args.output)
-    summary = result.groupBy().count() if args.job in ("export", "stock", "apply", "price") else result
+    summary = result.groupBy().count() if args.job in ("export", "summary", "stock", "apply", "price") else result
     summary.show(truncate=False)
 
 

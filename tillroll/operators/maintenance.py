@@ -106,10 +106,6 @@ def _stock_free_products(product: DataFrame, product_events: DataFrame | None, t
     return free.select("product_id", F.lit(True).alias("_free"))
 
 
-def _lane(product_col: str, order_col: str) -> F.Column:
-    return F.when(F.col("_free"), F.col(order_col)).otherwise(F.lit(WHOLE)).cast("long")
-
-
 def _with_free(df: DataFrame, free: DataFrame, product_col: str = "product_id") -> DataFrame:
     f = free.withColumnRenamed("product_id", "_fp").withColumnRenamed("_free", "_free_flag")
     return (df.join(f, F.col(product_col) == F.col("_fp"), "left")
