@@ -99,3 +99,14 @@ def test_suggestions_beat_random_products_on_held_out_orders(spark, sf01):
     hits = suggested.join(later, ["customer_id", "product_id"]).count()
     arbitrary_hits = arbitrary.join(later, ["customer_id", "product_id"]).count()
     assert hits > 2 * arbitrary_hits
+
+
+def test_command_line_load_and_reports(spark, sf001, capsys):
+    from tillroll.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["load", "--input", sf001, "--tables", out])
+    main(["reports", "--tables", out])
+    printed = capsys.readouterr().out
+    assert "order_line" in printed and "product_buyers" in printed
+    assert read_loaded(spark, out, "product_buyers").count() == read_loaded(spark, out, "product").count()
