@@ -47,6 +47,7 @@ CASES = {
     "as_of_line_prices": (change.as_of_line_prices, change.AS_OF_LINE_PRICES_SQL),
     "stale_line_images": (change.stale_line_images, change.STALE_LINE_IMAGES_SQL),
     "late_changes": (change.late_changes, change.LATE_CHANGES_SQL),
+    "price_history": (change.price_history, change.PRICE_HISTORY_SQL),
     "restock": (change.restock, change.RESTOCK_SQL),
 }
 

@@ -325,3 +325,17 @@ RESTOCK_SQL = with_loaded("""
            WHERE kind = 'return' AND quantity IS NOT NULL GROUP BY product_id)
 SELECT p.product_id, CAST(p.qty_on_hand + coalesce(b.q, 0) AS INTEGER) AS qty_on_hand
 FROM product_t p LEFT JOIN back b USING (product_id)""")
+PRICE_HISTORY_SQL = with_loaded("""
+, pc AS (SELECT DISTINCT ON (seq) * FROM product_changes),
+price_rows AS (
+  SELECT product_id, CAST(0 AS BIGINT) AS seq, CAST(NULL AS TIMESTAMPTZ) AS ts, 'load' AS op, current_price AS price
+  FROM product_t
+  UNION ALL SELECT after.product_id, seq, ts, op, after.current_price FROM pc WHERE after IS NOT NULL),
+marked AS (
+  SELECT *, lag(price) OVER w AS prev, row_number() OVER w AS rn FROM price_rows
+  WINDOW w AS (PARTITION BY product_id ORDER BY seq)),
+starts AS (
+  SELECT product_id, seq AS from_seq, ts AS from_ts, price FROM marked
+  WHERE op <> 'update' OR rn = 1 OR price IS DISTINCT FROM prev)
+SELECT product_id, from_seq, from_ts, lead(from_seq) OVER (PARTITION BY product_id ORDER BY from_seq) AS to_seq, price
+FROM starts""")
