@@ -181,3 +181,18 @@ def test_sorted_reports_keep_their_order(spark, sf001):
     assert keys == sorted(keys)
     details = [(r.orderID, r.productID) for r in price.order_line_details(spark, sf001).collect()]
     assert details == sorted(details)
+
+
+def test_strict_batch_with_headroom_matches_direct_sums(spark, sf01):
+    from tillroll.plans.tables import Loaded
+
+    t = Loaded(spark, sf01)
+    requests = t.raw("stock_requests")
+    # Enough headroom that no running balance dips below zero; the final stock is then plain arithmetic.
+    got = {r.product_id: r.qty_on_hand for r in inventory.reserve_stock_strict(t.product, requests, 100000).collect()}
+    signed = (requests.dropDuplicates(["seq"]).where(F.col("quantity").isNotNull())
+              .groupBy("product_id").agg(F.sum(F.when(F.col("kind") == "reserve", -F.col("quantity"))
+                                                  .otherwise(F.col("quantity"))).alias("net")))
+    want = {r.product_id: (None if r.qty_on_hand is None else r.qty_on_hand + 100000 + (r.net or 0))
+            for r in t.product.join(signed, "product_id", "left").collect()}
+    assert got == want
