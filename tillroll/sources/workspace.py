@@ -2,29 +2,31 @@
 
 Jobs that must cut lineage or store an intermediate table write it below
 ``spark.checkpoint.dir``, the folder every executor can reach.  The setting
-is read from the session; the library never invents a machine-local path.
+is read from the session.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, else the session's table warehouse.
+    """The shared work folder that ``spark.checkpoint.dir`` names.
 
-    Both are cluster-wide locations named by the session's configuration; the
-    warehouse is only used when no checkpoint folder is configured.
+    A session that runs on this machine alone may leave it unset and then works
+    below the machine's temporary folder; on a cluster that is an error, since
+    executors can't see each other's disks.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = jdir.get() if jdir.isDefined() else None
-    if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        folder = f"{warehouse.rstrip('/')}/_tillroll_work" if warehouse else None
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = f"file://{tempfile.gettempdir()}"
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return folder.rstrip("/")
