@@ -4,12 +4,15 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  The join never compares all documents:
 
 1. Documents with equal sets become one class, so copies cost nothing further.
-2. Every class posts only its rarest shingles, as many as a linked partner must
-   share at least one of.  Rarity comes from a fixed-size table of counts over
-   all shingles of the corpus; it orders the shingles and decides no result.
-3. A posting list elects one of its classes as its centre.  Classes that share
-   a posted shingle share a centre, so each linked pair meets in the group of
-   some centre.  A large group is cut into blocks, and every two blocks meet.
+2. Every class posts only its rarest shingles, so many that linked classes share
+   at least one in twenty of all their shingles among those posted.  Rarity
+   comes from a fixed-size table of counts over all shingles of the corpus; it
+   orders the shingles and decides no result.
+3. A posting list elects one of its classes as its centre, and its classes join
+   the centre's group.  A class with too few shared postings has no partner and
+   joins none; others leave out the groups behind so few of their postings that
+   two linked classes must still meet in another one.  A large group is cut
+   into blocks, and every two blocks meet.
 4. In a group, a T-occurrence search finds the partners of each class: short
    inverted lists are merged and counted, the longest ones are probed by
    binary search only for classes that can still reach the overlap needed.
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -33,6 +36,7 @@ from tillroll.llm.word_hashes import shingle_sets
 COUNT_SLOTS = 1 << 18  # counters of the shingle frequency table, whatever the corpus size
 COUNT_PARTS = 64
 PROBE_COST = 0.01  # of a binary search against merging one list entry; lower sets more lists aside
+SHARED_OF = 20  # linked sets share one in so many of their shingles among those posted
 BLOCK = 1000  # classes of one group that are loaded together; a task holds two blocks
 
 
@@ -50,12 +54,13 @@ def similar_documents(docs: DataFrame, shingle: int = 4, percent: int = 85) -> D
     scanned = stored(texts.mapInArrow(_scan(shingle), "doc_id long, n_shingles long, digest binary, part int, counts binary"),
                      "shingle-sets")
     sets = scanned.where("part is null").select("doc_id", "n_shingles", "digest", _set_id().alias("set_id"))
-    classes = sets.where("n_shingles > 0").groupBy("digest", "set_id").agg(F.min("doc_id").alias("first_id"))
+    classes = sets.where("n_shingles > 0").groupBy("digest", "set_id").agg(F.min("doc_id").alias("first_id"),
+                                                                            F.first("n_shingles").alias("n_shingles"))
 
     postings = texts.mapInArrow(_post(shingle, percent, _frequencies(scanned)), "gram long, set_id long")
     centres = postings.groupBy("gram").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
-    members = stored(postings.join(centres.where("centre < last"), "gram").select("centre", "set_id").distinct(), "groups")
-    links = _links(texts, classes, members, shingle, percent)
+    groups = _groups(postings.join(centres.where("centre < last"), "gram"), classes, percent)
+    links = _links(texts, stored(groups, "groups"), shingle, percent)
 
     roots = connected_components(links)
     labelled = classes.join(roots, classes.set_id == roots.node, "left").select(
@@ -123,7 +128,7 @@ def _post(shingle: int, percent: int, counts: np.ndarray):
             grams, owners = [], []
             for one in shingle_sets(batch.column(1), shingle):
                 if len(one):
-                    keep = len(one) - -(-percent * len(one) // 100) + 1
+                    keep = len(one) - -(-percent * len(one) // 100) + max(1, len(one) // SHARED_OF)
                     rarest = np.lexsort((one, counts[one % COUNT_SLOTS]))[:keep]
                     grams.append(one[rarest].view(np.int64))
                     owners.append(np.full(keep, _as_id(_digest(one)), np.int64))
@@ -133,15 +138,25 @@ def _post(shingle: int, percent: int, counts: np.ndarray):
     return run
 
 
-def _links(texts: DataFrame, classes: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _groups(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The groups (``centre``) that every class with a possible partner joins."""
+    behind = shared.groupBy("set_id", "centre").count().join(classes, "set_id")
+    smallest_partner = F.ceil(F.col("n_shingles") * percent / 100)
+    needed = F.greatest(F.lit(1), F.floor(smallest_partner / SHARED_OF))
+    own = Window.partitionBy("set_id")
+    up_to_here = F.sum("count").over(own.orderBy("count", "centre").rowsBetween(Window.unboundedPreceding, 0))
+    return behind.select("set_id", "centre", "first_id", (F.sum("count").over(own) >= needed).alias("possible"),
+                         (2 * up_to_here >= needed).alias("kept")).where("possible and kept").drop("possible", "kept")
+
+
+def _links(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links that connect all linked classes, found group by group."""
-    blocks = members.groupBy("centre").count().select("centre", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    blocks = members.groupBy("centre").count().where("count > 1").select(
+        "centre", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     placed = members.join(blocks, "centre").withColumn("own", F.pmod("set_id", "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select("set_id", F.struct("centre", F.least("own", "other").alias("i"),
-                                              F.greatest("own", "other").alias("j")).alias("place")).distinct()
-    where = placed.groupBy("set_id").agg(F.collect_list("place").alias("places"))
-    wanted = classes.join(where, "set_id").select(F.col("first_id").alias("doc_id"), "set_id", "places")
+    place = F.struct("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    wanted = placed.groupBy(F.col("first_id").alias("doc_id"), "set_id").agg(F.collect_set(place).alias("places"))
     loaded = texts.join(wanted, "doc_id").select(F.explode("places").alias("place"), "set_id", "text")
     return loaded.select("place.*", "set_id", "text").groupBy("centre", "i", "j").applyInArrow(
         _search(shingle, percent), "a long, b long")
