@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, mixing, nearest, sharding, warc
+from tillroll.llm import fingerprints, mixing, nearest, personal_data, pieces, quality, repeats, sharding, warc
 from tillroll.llm.similarity import similar_documents
 from tillroll.sources.workspace import new_folder
 
@@ -26,6 +28,27 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern spans, and all spans.
+
+    Spans are written ``kind:start:end``, by kind and start, in code points.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, personal_data.fit_tagger(docs)).drop("text")
+    sure = F.filter("spans", lambda s: s.by_pattern)
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter(sure, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(text(sure), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out to judge the scores by."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.with_quality(docs, quality.fit_quality(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= quality.GOOD_FROM).cast("int").alias("predicted"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowed fingerprints of every document and of an edited form of it."""
     found = fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
@@ -52,6 +75,19 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.record_type").alias("record_type"), "refers_to")
 
 
+def piece_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to exactly its text.
+
+    ``model_path`` names a SentencePiece model; by default the one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    encoder = pieces.corpus_encoder(docs, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    tokens = encoder.with_text(encoder.with_tokens(docs))
+    return tokens.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
+                         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shards of near-equal bytes for all documents, equal texts together."""
     utf8 = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -63,6 +99,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that stand in more than one document."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose four-word shingles are at least 85 % alike, by connected group."""
     return similar_documents(_table(spark, folder, "documents"), shingle=4, percent=85)
