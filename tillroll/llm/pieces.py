@@ -26,7 +26,7 @@ from tillroll.llm.storage import stored
 
 # A word takes the spaces before it along; a line end is a word, since no piece crosses it.
 WORD = r"\x20*[^\x20\n]+|\n|\x20+"
-WORDS_AT_MOST = 1_000_000
+WORDS_AT_MOST = 2_000_000
 LONGEST_WORD = 48  # characters; longer ones are folded where they occur
 BYTE_SCORE = -1e9  # so low that bytes are used only where no path of pieces exists
 ZIPF_SHIFT, ZIPF_SUM = 10, 8  # probability of rank r: one in ZIPF_SUM * (ZIPF_SHIFT + r)
@@ -46,23 +46,43 @@ class Vocabulary:
             raise ValueError("pieces with line ends aren't supported")
         self.longest = max(map(len, self.pieces), default=1)
         self.texts = {i: p.encode() for p, (i, _) in self.pieces.items()} | {x: bytes([b]) for b, x in enumerate(self.byte_ids)}
+        self.tree = {}
+        for piece, found in self.pieces.items():
+            node = self.tree
+            for c in piece:
+                node = node.setdefault(c, {})
+            node[""] = found
 
     def fold(self, word: str) -> list[int]:
         """Ids of the best path: highest sum of scores, then the shortest last piece."""
-        best: list[tuple[float, int, int]] = [(0.0, 0, 0)]
-        for end in range(1, len(word) + 1):
-            ways = []
-            for begin in range(max(0, end - self.longest), end):
-                if found := self.pieces.get(word[begin:end]):
-                    ways.append((best[begin][0] + found[1], begin, found[0]))
-            best.append(max(ways) if ways else (best[end - 1][0] + BYTE_SCORE, end - 1, -1))
-        ids, end = [], len(word)
+        size = len(word)
+        score, begin, own = [None] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
+        score[0] = 0.0
+        for at in range(size + 1):
+            if score[at] is None:
+                score[at], begin[at] = score[at - 1] + BYTE_SCORE, at - 1
+            node, here = self.tree, score[at]
+            for end in range(at, size):
+                node = node.get(word[end])
+                if node is None:
+                    break
+                if found := node.get(""):
+                    total = here + found[1]
+                    if score[end + 1] is None or total >= score[end + 1]:
+                        score[end + 1], begin[end + 1], own[end + 1] = total, at, found[0]
+        ids, end = [], size
         while end:
-            _, begin, own = best[end]
-            ids += [own] if own >= 0 else [self.byte_ids[b] for b in reversed(word[begin:end].encode())]
-            end = begin
+            if own[end] >= 0:
+                ids.append(own[end])
+            else:
+                ids += [self.byte_ids[b] for b in reversed(word[begin[end]:end].encode())]
+            end = begin[end]
         return ids[::-1]
 
+    def spell(self, ids: list[int]) -> str:
+        """The text that ids stand for, without the space that encoding puts before it."""
+        return b"".join(map(self.texts.__getitem__, ids)).decode()[1:]
+
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a SentencePiece model file; it must have byte pieces.
@@ -133,16 +153,21 @@ class Encoder:
         table = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist()))
         self.shared = spark.sparkContext.broadcast((vocabulary, table))
 
-    def with_tokens(self, docs: DataFrame, column: str = "tokens") -> DataFrame:
-        """Add the piece ids of ``text``; null and empty texts have none.  Other columns pass through."""
-        shared, docs = self.shared, docs.drop(column)
+    def with_tokens(self, docs: DataFrame, decoded: bool = False) -> DataFrame:
+        """Add ``tokens``, the piece ids of ``text``; null and empty texts have none.
+
+        With ``decoded``, add the text that these ids spell in a column of that
+        name.  Other columns pass through.
+        """
+        added = ["tokens", "decoded"][:1 + decoded]
+        shared, docs = self.shared, docs.drop(*added)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, known = shared.value
             split, rare = re.compile(WORD).findall, {}
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    part = batch.slice(at, 500)
+                for at in range(0, len(batch), 200):
+                    part = batch.slice(at, 200)
                     ids, ends = [], [0]
                     for text in part.column("text"):
                         for word in split(" " + text) if (text := text.as_py()) else ():
@@ -153,23 +178,13 @@ class Encoder:
                                 own = rare[word] = vocabulary.fold(word)
                             ids += own
                         ends.append(len(ids))
-                    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
-                    yield pa.RecordBatch.from_arrays([*part.columns, tokens], [*part.schema.names, column])
-
-        return docs.mapInArrow(run, docs.select("*", F.lit(None).cast("array<int>").alias(column)).schema)
-
-    def with_text(self, tokens: DataFrame, column: str = "decoded") -> DataFrame:
-        """Add the text that ``tokens`` spell."""
-        shared, tokens = self.shared, tokens.drop(column)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            spelled = shared.value[0].texts
-            for batch in batches:
-                texts = [b"".join(map(spelled.__getitem__, ids.values.to_pylist() if ids.is_valid else ())).decode()[1:]
-                         for ids in batch.column("tokens")]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, column])
+                    new = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))]
+                    if decoded:
+                        new.append(pa.array([vocabulary.spell(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
+                    yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
 
-        return tokens.mapInArrow(run, tokens.select("*", F.lit("").alias(column)).schema)
+        empty = [F.lit(None).cast("array<int>").alias("tokens"), F.lit("").alias("decoded")]
+        return docs.mapInArrow(run, docs.select("*", *empty[:len(added)]).schema)
 
 
 def corpus_encoder(docs: DataFrame, model_path: str) -> Encoder:

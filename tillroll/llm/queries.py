@@ -83,7 +83,7 @@ def piece_tokens(spark: SparkSession, folder: str, model_path: str | None = None
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     encoder = pieces.corpus_encoder(docs, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    tokens = encoder.with_text(encoder.with_tokens(docs))
+    tokens = encoder.with_tokens(docs, decoded=True)
     return tokens.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"))
 
