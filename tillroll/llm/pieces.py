@@ -137,7 +137,8 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     reach = lambda best, end: F.array_append(best, F.array_max(F.transform(
         F.filter("edges", lambda e: e.end == end), way(best))))
     positions = F.sequence(F.lit(1), F.length("word"))
-    solved = lattice.withColumn("best", F.aggregate(positions, F.array(start), reach))
+    nullable = F.slice(F.array(start, F.lit(None)), 1, 1)  # positions that no piece ends at stay null
+    solved = lattice.withColumn("best", F.aggregate(positions, nullable, reach))
     solved = solved.where(F.get("best", F.length("word")).isNotNull())
     back = lambda path, _: F.when(path.end == 0, path).otherwise(F.struct(
         F.get("best", path.end).begin.alias("end"), F.array_prepend(path.ids, F.get("best", path.end).id).alias("ids")))
