@@ -196,3 +196,27 @@ def test_strict_batch_with_headroom_matches_direct_sums(spark, sf01):
     want = {r.product_id: (None if r.qty_on_hand is None else r.qty_on_hand + 100000 + (r.net or 0))
             for r in t.product.join(signed, "product_id", "left").collect()}
     assert got == want
+
+
+def test_suggestions_follow_related_products_not_popular_ones(spark):
+    """Product 1 is in every basket; 2 and 3 are bought together. Who has 2 is shown 3, and 1 is related to nothing."""
+    from tillroll.operators.recommend import recommend_products, related_products
+
+    baskets = [(o, p) for o in range(400) for p in {1, 10 + o % 7, *((2, 3) if o % 10 == 0 else ())}]
+    baskets += [(1000, 2)]
+    lines = spark.createDataFrame(baskets, "order_id long, product_id long")
+    orders = spark.createDataFrame([(o, o) for o in {o for o, _ in baskets}], "order_id long, customer_id long")
+    pairs = {(r.product_a, r.product_b) for r in related_products(lines).collect()}
+    assert (2, 3) in pairs and not any(a == 1 for a, _ in pairs)
+    first = recommend_products(lines, orders).where("customer_id = 1000 and rank = 1").collect()
+    assert [r.product_id for r in first] == [3]
+
+
+def test_strict_batch_starts_at_the_opening_stock(spark):
+    from tillroll.operators.inventory import NotEnoughQuantity, reserve_stock_strict
+
+    product = spark.createDataFrame([(1, -3), (2, 5)], "product_id long, qty_on_hand int")
+    requests = lambda p: spark.createDataFrame([(1, p, "return", 4)], "seq long, product_id long, kind string, quantity int")
+    with pytest.raises(NotEnoughQuantity):
+        reserve_stock_strict(product, requests(1))
+    assert {tuple(r) for r in reserve_stock_strict(product, requests(2)).collect()} == {(1, -3), (2, 9)}

@@ -22,15 +22,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of position ranges the rows are cut into, per scan.
-DEFAULT_RANGES = 256
+# About as many rows fall into one position range, so ranges multiply with the input.
+ROWS_PER_RANGE = 20_000
 
 
-def with_ranges(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+def with_ranges(df: DataFrame, order_col: str, ranges: int | None = None) -> DataFrame:
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count("*").alias("n")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return df.withColumn("_range", F.lit(0).cast("long"))
+    ranges = ranges or math.ceil(bounds["n"] / ROWS_PER_RANGE)
     width = max(1, math.ceil((hi - lo + 1) / ranges))
     return df.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
 
@@ -41,7 +42,7 @@ def _over_ranges(keys: list[str]):
 
 
 def prior_value(df: DataFrame, keys: list[str], order_col: str, value: Column, out_col: str, how: str = "last",
-                ranges: int = DEFAULT_RANGES) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: over rows of the same keys with a smaller ``order_col``,
     the last non-null ``value`` (``how="last"``) or the largest (``how="max"``).
     """

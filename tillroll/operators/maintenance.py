@@ -45,8 +45,6 @@ OPENING_SEQ = -(2**63)
 WHOLE = ledger.WHOLE
 EVENT_COLUMNS = ["product_id", "lane", "seq", "etype", "order_a", "order_b", "qty", "name", "price_cents", "stock",
                  "assume", "known_at"]
-# Upper bound on fold reruns; each rerun settles at least one more moved line.
-MAX_ROUNDS = 64
 
 
 def _cents(price: F.Column) -> F.Column:
@@ -332,7 +330,8 @@ def _settle_moves(prepared: DataFrame, moves: DataFrame) -> DataFrame:
     ``prepared`` holds every event, both halves of each move (assumed
     applied) and the opening rows.  From the second round on only the ledgers
     holding a half of some move are folded again: all other ledgers never see
-    an assumption, so their first results stand.
+    an assumption, so their first results stand.  A verdict depends only on
+    events before it, so each round settles at least the earliest open move.
     """
     is_half = F.col("etype").isin("X", "Y")
     halves = prepared.where(is_half)
@@ -342,7 +341,7 @@ def _settle_moves(prepared: DataFrame, moves: DataFrame) -> DataFrame:
     involved = _save(prepared.where(~is_half).join(ledgers, ["product_id", "lane"], "left_semi"))
     folded_moving = first.join(ledgers, ["product_id", "lane"], "left_semi")
     assumed = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         verdicts = (folded_moving.where((F.col("rec") == "outcome") & F.col("etype").isin("X", "Y"))
                     .groupBy("seq").agg(F.min(F.col("ok").cast("int")).cast("boolean").alias("decided")))
         previous = (moves.select("seq", F.lit(True).alias("assume")) if assumed is None else assumed)
@@ -352,7 +351,6 @@ def _settle_moves(prepared: DataFrame, moves: DataFrame) -> DataFrame:
         refreshed = (halves.drop("assume").join(assumed, "seq", "left")
                      .withColumn("assume", F.coalesce(F.col("assume"), F.lit(True))).select(*EVENT_COLUMNS))
         folded_moving = _save(_fold_events(involved.unionByName(refreshed)))
-    raise RuntimeError("moved order lines did not settle")
 
 
 def _outcomes(folded: DataFrame, static_refusals: list[DataFrame], decided_rows: list[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import changes, inventory, maintenance
+from tillroll.operators import changes, inventory, maintenance, pricing
 from tillroll.operators.maintenance import Applied, ChangeSet
 from tillroll.plans.load import read_loaded, run_load, write_table
 from tillroll.plans.price import run_pricing
@@ -110,30 +110,29 @@ def restock(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- applying changes to the tables ----------------------------------------------------------------
 
-def _apply(t: Loaded, change_set: ChangeSet) -> Applied:
-    return maintenance.apply_change_set(change_set, *_starting_tables(t))
-
-
-def _starting_tables(t: Loaded):
-    """Product, priced lines and orders, materialised once so the change plans start from stored data."""
-    return (maintenance.materialise(t.product), maintenance.materialise(t.priced_lines),
-            maintenance.materialise(t.order))
+def _apply(t: Loaded, change_set: ChangeSet) -> tuple[Applied, DataFrame, DataFrame, DataFrame]:
+    """Apply changes to the product, priced line and order tables, each stored once; return these tables too."""
+    tables = (maintenance.materialise(t.product), maintenance.materialise(t.priced_lines), maintenance.materialise(t.order))
+    return maintenance.apply_change_set(change_set, *tables), *tables
 
 
 def final_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
-    return maintenance.final_lines(t.priced_lines, _apply(t, _changes(t, *STREAMS)))
+    applied, _, lines, _ = _apply(t, _changes(t, *STREAMS))
+    return maintenance.final_lines(lines, applied)
 
 
 def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
-    applied = _apply(t, _changes(t, *STREAMS))
-    return maintenance.refresh_order_totals(t.priced_orders, maintenance.final_lines(t.priced_lines, applied), applied)
+    applied, _, lines, orders = _apply(t, _changes(t, *STREAMS))
+    priced = pricing.fill_order_totals(orders, pricing.order_totals(lines))
+    return maintenance.refresh_order_totals(priced, maintenance.final_lines(lines, applied), applied)
 
 
 def product_stock_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
-    return maintenance.final_products(t.product, _apply(t, _changes(t, *STREAMS)))
+    applied, product, _, _ = _apply(t, _changes(t, *STREAMS))
+    return maintenance.final_products(product, applied)
 
 
 def median_seq(t: Loaded):
@@ -169,13 +168,14 @@ def order_lines_as_of(spark: SparkSession, folder: str, as_of_seq=None) -> DataF
     if as_of_seq is None:
         as_of_seq = median_seq(t)
     change_set = _changes(t, *STREAMS).up_to(as_of_seq)
-    return maintenance.final_lines(t.priced_lines, _apply(t, change_set))
+    applied, _, lines, _ = _apply(t, change_set)
+    return maintenance.final_lines(lines, applied)
 
 
 def _only(t: Loaded, op: str) -> DataFrame:
     lines = t.raw("line_changes").where(F.col("op") == op)
-    applied = maintenance.apply_change_set(ChangeSet(line_changes=lines), t.product, t.priced_lines, t.order)
-    return maintenance.final_lines(t.priced_lines, applied)
+    applied, _, before, _ = _apply(t, ChangeSet(line_changes=lines))
+    return maintenance.final_lines(before, applied)
 
 
 def insert_lines(spark: SparkSession, folder: str) -> DataFrame:
