@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,6 +30,7 @@ WORD = r"\x20*[^\x20\n]+|\n|\x20+"
 WORDS_AT_MOST = 2_000_000
 LONGEST_WORD = 48  # characters; longer ones are folded where they occur
 BYTE_SCORE = -1e9  # so low that bytes are used only where no path of pieces exists
+UNREACHED = -1e300
 ZIPF_SHIFT, ZIPF_SUM = 10, 8  # probability of rank r: one in ZIPF_SUM * (ZIPF_SHIFT + r)
 KEPT_WORDS = 200_000  # rarer words whose pieces a task remembers before it starts afresh
 
@@ -46,30 +48,30 @@ class Vocabulary:
             raise ValueError("pieces with line ends aren't supported")
         self.longest = max(map(len, self.pieces), default=1)
         self.texts = {i: p.encode() for p, (i, _) in self.pieces.items()} | {x: bytes([b]) for b, x in enumerate(self.byte_ids)}
-        self.tree = {}
-        for piece, found in self.pieces.items():
-            node = self.tree
-            for c in piece:
-                node = node.setdefault(c, {})
-            node[""] = found
+        # Prefix tree; a step leads to (further steps, id, score), where a mere prefix has no chance by its score.
+        self.tree: dict[str, tuple] = {}
+        for piece in sorted(self.pieces):
+            steps = self.tree
+            for c in piece[:-1]:
+                steps = steps.setdefault(c, ({}, -1, -math.inf))[0]
+            steps[piece[-1]] = ({}, *self.pieces[piece])
 
     def fold(self, word: str) -> list[int]:
         """Ids of the best path: highest sum of scores, then the shortest last piece."""
         size = len(word)
-        score, begin, own = [None] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
+        score, begin, own = [UNREACHED] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         score[0] = 0.0
         for at in range(size + 1):
-            if score[at] is None:
+            if score[at] == UNREACHED:
                 score[at], begin[at] = score[at - 1] + BYTE_SCORE, at - 1
-            node, here = self.tree, score[at]
-            for end in range(at, size):
-                node = node.get(word[end])
-                if node is None:
+            steps, here, end = self.tree, score[at], at
+            for c in word[at:at + self.longest]:
+                if c not in steps:
                     break
-                if found := node.get(""):
-                    total = here + found[1]
-                    if score[end + 1] is None or total >= score[end + 1]:
-                        score[end + 1], begin[end + 1], own[end + 1] = total, at, found[0]
+                steps, piece, gain = steps[c]
+                end += 1
+                if here + gain >= score[end]:
+                    score[end], begin[end], own[end] = here + gain, at, piece
         ids, end = [], size
         while end:
             if own[end] >= 0:
@@ -79,7 +81,7 @@ class Vocabulary:
             end = begin[end]
         return ids[::-1]
 
-    def spell(self, ids: list[int]) -> str:
+    def spell(self, ids: Iterable[int]) -> str:
         """The text that ids stand for, without the space that encoding puts before it."""
         return b"".join(map(self.texts.__getitem__, ids)).decode()[1:]
 
@@ -146,13 +148,33 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return solved.select("word", F.aggregate(positions, path, back, lambda path: path.ids).alias("ids"))
 
 
+class PieceTable(dict):
+    """Piece ids by word, as the bytes of 32-bit numbers; words it lacks are folded when they are asked for."""
+
+    def __init__(self, vocabulary: Vocabulary, known: dict[str, bytes]) -> None:
+        super().__init__(known)
+        self.vocabulary, self.added = vocabulary, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self.added >= KEPT_WORDS:
+            for _ in range(self.added):
+                self.popitem()  # takes the latest first, so the words given at the start stay
+            self.added = 0
+        self.added += 1
+        ids = self[word] = array("i", self.vocabulary.fold(word)).tobytes()
+        return ids
+
+
 class Encoder:
     """Encodes texts in tasks, with the pieces of frequent words at hand."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, words: DataFrame) -> None:
-        known = segment_words(words, vocabulary).toArrow()
-        table = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist()))
-        self.shared = spark.sparkContext.broadcast((vocabulary, table))
+        known: dict[str, bytes] = {}
+        for batch in segment_words(words, vocabulary).toArrow().to_batches():
+            ids = batch.column("ids")
+            data, ends = ids.flatten().to_numpy().astype(np.int32).tobytes(), np.cumsum([0, *ids.value_lengths().to_numpy()]) * 4
+            known.update(zip(batch.column("word").to_pylist(), (data[a:b] for a, b in zip(ends, ends[1:]))))
+        self.shared = spark.sparkContext.broadcast((vocabulary, known))
 
     def with_tokens(self, docs: DataFrame, decoded: bool = False) -> DataFrame:
         """Add ``tokens``, the piece ids of ``text``; null and empty texts have none.
@@ -165,23 +187,15 @@ class Encoder:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, known = shared.value
-            split, rare = re.compile(WORD).findall, {}
+            split, pieces_of = re.compile(WORD).findall, PieceTable(vocabulary, known).__getitem__
             for batch in batches:
                 for at in range(0, len(batch), 200):
                     part = batch.slice(at, 200)
-                    ids, ends = [], [0]
-                    for text in part.column("text"):
-                        for word in split(" " + text) if (text := text.as_py()) else ():
-                            own = known.get(word) or rare.get(word)
-                            if own is None:
-                                if len(rare) >= KEPT_WORDS:
-                                    rare.clear()
-                                own = rare[word] = vocabulary.fold(word)
-                            ids += own
-                        ends.append(len(ids))
-                    new = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))]
+                    ids = [b"".join(map(pieces_of, split(" " + text))) if text else b"" for text in part.column("text").to_pylist()]
+                    ends = np.cumsum([0, *map(len, ids)]) // 4
+                    new = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
                     if decoded:
-                        new.append(pa.array([vocabulary.spell(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
+                        new.append(pa.array([vocabulary.spell(memoryview(x).cast("i")) for x in ids], pa.string()))
                     yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
 
         empty = [F.lit(None).cast("array<int>").alias("tokens"), F.lit("").alias("decoded")]
