@@ -152,7 +152,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     starts = texts.mapInArrow(_starts, "gram long, doc_id long, place int")
     shared = starts.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    wanted = starts.join(shared.select("gram"), "gram").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("starts"))
+    # Stored, so that the join has an exchange of its own, whose large partitions Spark splits.
+    wanted = starts.join(stored(shared.select("gram"), "shared-runs"), "gram").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("starts"))
     suffixes = texts.join(wanted, "doc_id").select("doc_id", "text", "starts").mapInArrow(_suffixes, _SUFFIX)
     order = ["gram", "after", "before", "doc_id", "place"]
     found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND)
