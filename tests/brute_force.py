@@ -69,12 +69,8 @@ def apply_sequentially(products, lines, orders, product_changes, line_changes, s
             else:
                 stored = lines.get(old) if old is not None else None
                 if op == "delete":
-                    if stored[0] < 0:
-                        ok = take(old[1], -stored[0])
-                    else:
-                        give(old[1], stored[0])
-                    if ok:
-                        del lines[old]
+                    del lines[old]
+                    give(old[1], stored[0])
                 elif op == "insert":
                     ok = take(new[1], qty)
                     if ok:
@@ -88,11 +84,8 @@ def apply_sequentially(products, lines, orders, product_changes, line_changes, s
                             give(new[1], -net)
                     else:
                         ok = take(new[1], qty)
-                        if ok and stored[0] >= 0:
+                        if ok:
                             give(old[1], stored[0])
-                        elif ok and not take(old[1], -stored[0]):
-                            give(new[1], qty)
-                            ok = False
                     if ok:
                         del lines[old]
                         lines[new] = [qty, products[new[1]][1]]

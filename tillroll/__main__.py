@@ -2,9 +2,9 @@
 
     python -m tillroll load    --input FEEDS --tables TABLES
     python -m tillroll reports --tables TABLES
-    python -m tillroll price   --tables TABLES
-    python -m tillroll apply   --input FEEDS --tables TABLES
-    python -m tillroll export  --tables TABLES --output OUT [--per-customer]
+    python -m tillroll price   --tables TABLES --output PRICED
+    python -m tillroll apply   --input FEEDS --tables PRICED --output APPLIED
+    python -m tillroll export  --tables APPLIED --output OUT [--per-customer]
     python -m tillroll summary --input FEEDS --output OUT [--without-totals]
     python -m tillroll stock   --input FEEDS --output OUT
 
@@ -39,9 +39,9 @@ def main(argv=None) -> None:
     elif args.job == "reports":
         result = report.run_reports(spark, args.tables)
     elif args.job == "price":
-        result = price.run_pricing(spark, args.tables)
+        result = price.run_pricing(spark, args.tables, args.output)
     elif args.job == "apply":
-        result = change.run_apply(spark, args.tables, args.input)
+        result = change.run_apply(spark, args.tables, args.input, args.output)
     elif args.job == "export":
         result = export.run_export(spark, args.tables, args.output, args.per_customer)
     elif args.job == "summary":

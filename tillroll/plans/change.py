@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes, inventory, maintenance, pricing
 from tillroll.operators.maintenance import Applied, ChangeSet
-from tillroll.plans.load import read_loaded, run_load, write_table
-from tillroll.plans.price import run_pricing
-from tillroll.plans.report import run_reports
+from tillroll.plans.load import another_folder, carry_tables, read_loaded, write_table
+from tillroll.plans.price import prepare_priced
 from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
 
@@ -172,80 +171,77 @@ def order_lines_as_of(spark: SparkSession, folder: str, as_of_seq=None) -> DataF
     return maintenance.final_lines(lines, applied)
 
 
-def _only(t: Loaded, op: str) -> DataFrame:
-    lines = t.raw("line_changes").where(F.col("op") == op)
-    applied, _, before, _ = _apply(t, ChangeSet(line_changes=lines))
-    return maintenance.final_lines(before, applied)
-
-
-def insert_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _only(Loaded(spark, folder), "insert")
+def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, output_dir: str, streams=STREAMS,
+              line_ops: tuple[str, ...] | None = None) -> DataFrame:
+    """Apply the change streams of ``input_dir`` to the priced tables of ``tables_dir``.
 
+    Writes a complete set of tables to ``output_dir`` under the same names, so
+    one run's output is the next run's input: changed lines, orders and
+    products, both stored reports refreshed for the keys touched, the price log
+    and the outcomes with those of this run added, and refused_changes.  A
+    change whose seq has an outcome already is skipped.  The input tables stay
+    as they are, so a stopped run is simply started again.  ``line_ops`` limits
+    the order-line changes to these operations.  Returns the outcomes of all
+    changes applied so far.
+    """
+    another_folder(tables_dir, output_dir)
+    t = Loaded(spark, input_dir)
+    read = lambda name: read_loaded(spark, tables_dir, name)
+    earlier, product, lines, orders = (read(n) for n in ("change_outcomes", "product", "order_line", "order"))
+    fresh = {n: t.raw(n).join(earlier.select("seq"), "seq", "left_anti") for n in streams}
+    if line_ops is not None:
+        fresh["line_changes"] = fresh["line_changes"].where(F.col("op").isin(*line_ops))
+    applied = maintenance.apply_change_set(ChangeSet(**fresh), product, lines.drop("line_total"), orders)
+    outcomes = write_table(earlier.unionByName(applied.outcomes), output_dir, "change_outcomes")
+    new_lines = write_table(maintenance.final_lines(lines, applied), output_dir, "order_line")
+    new_orders = write_table(maintenance.refresh_order_totals(orders, new_lines, applied), output_dir, "order")
+    new_products = write_table(maintenance.final_products(product, applied), output_dir, "product")
+    log = read("price_log")
+    write_table(log if applied.price_log is None else log.unionByName(applied.price_log), output_dir, "price_log")
+    write_table(outcomes.where(F.col("status") == "refused"), output_dir, "refused_changes")
+    carry_tables(spark, tables_dir, output_dir, "customer", "city")
+    customer = read_loaded(spark, output_dir, "customer")
+    product_keys, customer_keys = maintenance.touched_report_keys(applied, product, new_orders, new_lines)
+    write_table(maintenance.refresh_product_buyers(read("product_buyers"), product_keys, new_products, new_lines, new_orders,
+                                                   customer), output_dir, "product_buyers")
+    write_table(maintenance.refresh_customer_purchases(read("customer_purchases"), customer_keys, customer, new_orders,
+                                                       new_lines, new_products), output_dir, "customer_purchases")
+    return outcomes.select("seq", "source", "status")
 
-def update_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _only(Loaded(spark, folder), "update")
 
+def _applied(spark: SparkSession, folder: str, table: str, **only) -> DataFrame:
+    """A table as the apply job leaves it, with everything from the load on done in a fresh work folder."""
+    out = workspace.new_folder(spark, "applied")
+    run_apply(spark, prepare_priced(spark, folder), folder, out, **only)
+    return read_loaded(spark, out, table)
 
-def delete_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _only(Loaded(spark, folder), "delete")
 
+def insert_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines after the inserts alone; totals, stock and reports follow in the same work folder."""
+    return _applied(spark, folder, "order_line", streams=("line_changes",), line_ops=("insert",))
 
-def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, streams=STREAMS) -> DataFrame:
-    """Apply the change streams of ``input_dir`` to the priced tables in ``tables_dir``.
 
-    Writes order_line_final, order_final, product_final, price_log,
-    refused_changes and refreshed copies of both stored reports, each as a
-    new table, and returns one outcome row per seq.
-    """
-    t = Loaded(spark, input_dir)
-    product = read_loaded(spark, tables_dir, "product")
-    lines = read_loaded(spark, tables_dir, "order_line_priced")
-    orders = read_loaded(spark, tables_dir, "order_priced")
-    customer = read_loaded(spark, tables_dir, "customer")
-    applied = maintenance.apply_change_set(_changes(t, *streams), product, lines, orders)
-    outcomes = write_table(applied.outcomes, tables_dir, "change_outcomes")
-    new_lines = write_table(maintenance.final_lines(lines, applied), tables_dir, "order_line_final")
-    new_orders = write_table(maintenance.refresh_order_totals(orders, new_lines, applied), tables_dir, "order_final")
-    new_products = write_table(maintenance.final_products(product, applied), tables_dir, "product_final")
-    if applied.price_log is not None:
-        write_table(applied.price_log, tables_dir, "price_log")
-    write_table(outcomes.where(F.col("status") == "refused"), tables_dir, "refused_changes")
-    products_keys, customer_keys = maintenance.touched_report_keys(applied, product, new_orders, new_lines)
-    buyers = maintenance.refresh_product_buyers(read_loaded(spark, tables_dir, "product_buyers"), products_keys,
-                                                new_products, new_lines, new_orders, customer)
-    write_table(buyers, tables_dir, "product_buyers_current")
-    purchases = maintenance.refresh_customer_purchases(read_loaded(spark, tables_dir, "customer_purchases"),
-                                                       customer_keys, customer, new_orders, new_lines, new_products)
-    write_table(purchases, tables_dir, "customer_purchases_current")
-    return outcomes.select("seq", "source", "status")
+def update_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines after the updates alone; totals, stock and reports follow in the same work folder."""
+    return _applied(spark, folder, "order_line", streams=("line_changes",), line_ops=("update",))
 
 
-def _prepared(spark: SparkSession, folder: str) -> str:
-    out = workspace.new_folder(spark, "apply")
-    run_load(spark, folder, out)
-    run_reports(spark, out)
-    run_pricing(spark, out)
-    return out
+def delete_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines after the deletes alone; totals, stock and reports follow in the same work folder."""
+    return _applied(spark, folder, "order_line", streams=("line_changes",), line_ops=("delete",))
 
 
 def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Load, report and price into a fresh work folder, then apply all three change streams."""
-    out = _prepared(spark, folder)
-    return run_apply(spark, out, folder)
+    """The outcome of every change of all three streams, applied to freshly priced tables."""
+    return _applied(spark, folder, "change_outcomes").select("seq", "source", "status")
 
 
 def refresh_product_buyers_keys(spark: SparkSession, folder: str) -> DataFrame:
-    out = _prepared(spark, folder)
-    run_apply(spark, out, folder)
-    return read_loaded(spark, out, "product_buyers_current")
+    return _applied(spark, folder, "product_buyers")
 
 
 def refresh_customer_purchases_keys(spark: SparkSession, folder: str) -> DataFrame:
-    out = _prepared(spark, folder)
-    run_apply(spark, out, folder)
-    return read_loaded(spark, out, "customer_purchases_current")
-
-
+    return _applied(spark, folder, "customer_purchases")
 
 
 # DuckDB SQL stating what each change query returns, over the raw tables.

@@ -81,6 +81,18 @@ def write_table(df: DataFrame, out: str, name: str) -> DataFrame:
     return read_loaded(df.sparkSession, out, name)
 
 
+def another_folder(tables_dir: str, output_dir: str) -> None:
+    """A job that writes tables under the names it reads needs a folder of its own for them."""
+    if tables_dir.rstrip("/") == output_dir.rstrip("/"):
+        raise ValueError("the output folder must differ from the folder of the tables read")
+
+
+def carry_tables(spark: SparkSession, tables_dir: str, output_dir: str, *names: str) -> None:
+    """Copy tables that a job leaves as they are, so that its output folder is complete."""
+    for name in names:
+        write_table(read_loaded(spark, tables_dir, name), output_dir, name)
+
+
 def run_load(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load the four raw feeds into five clean tables and a reject table.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import pricing, reports
-from tillroll.plans.load import read_loaded, run_load, write_table
+from tillroll.plans.load import another_folder, carry_tables, read_loaded, run_load, write_table
+from tillroll.plans.report import run_reports
 from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
 
@@ -32,31 +33,44 @@ def order_line_details(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.order_line_details(t.priced_lines, t.product).orderBy("orderID", "productID")
 
 
-def run_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price the loaded lines and orders in place and refresh the stored purchase report.
+PRICE_LOG = "log_id bigint, old_price decimal(6,2), new_price decimal(6,2), change_ts timestamp, product_id bigint"
+OUTCOMES = "seq bigint, source string, status string, reason string"
 
-    Reads order_line, product, order and customer from ``tables_dir`` and
-    replaces order_line (with unit_price and line_total), order (with
-    order_total) and the stored customer_purchases report.  The new tables are
-    written beside the old ones first and then become the current version, so
-    a table is never overwritten while it is being read.
+
+def run_pricing(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Price the loaded lines and orders of ``tables_dir`` and refresh the stored purchase report.
+
+    Writes a complete set of tables to ``output_dir`` under the same names:
+    order_line with unit_price and line_total, order with order_total,
+    customer_purchases, and the others as they are.  The price log and the
+    outcomes of changes start empty there.
     """
-    product = read_loaded(spark, tables_dir, "product")
+    another_folder(tables_dir, output_dir)
+    carry_tables(spark, tables_dir, output_dir, "product", "customer", "city", "product_buyers")
+    product = read_loaded(spark, output_dir, "product")
     lines = pricing.line_totals(pricing.fill_unit_prices(read_loaded(spark, tables_dir, "order_line"), product))
-    priced_lines = write_table(lines, tables_dir, "order_line_priced")
+    priced_lines = write_table(lines, output_dir, "order_line")
     orders = pricing.fill_order_totals(read_loaded(spark, tables_dir, "order"), pricing.order_totals(priced_lines))
-    priced_orders = write_table(orders, tables_dir, "order_priced")
-    purchases = reports.customer_purchases(read_loaded(spark, tables_dir, "customer"), priced_orders,
-                                           priced_lines, product)
-    write_table(purchases, tables_dir, "customer_purchases")
+    priced_orders = write_table(orders, output_dir, "order")
+    purchases = reports.customer_purchases(read_loaded(spark, output_dir, "customer"), priced_orders, priced_lines, product)
+    write_table(purchases, output_dir, "customer_purchases")
+    write_table(spark.createDataFrame([], PRICE_LOG), output_dir, "price_log")
+    write_table(spark.createDataFrame([], OUTCOMES), output_dir, "change_outcomes")
     return priced_orders
 
 
+def prepare_priced(spark: SparkSession, folder: str) -> str:
+    """Load, report on and price raw feeds below a fresh work folder; return the folder of the priced tables."""
+    out = workspace.new_folder(spark, "priced")
+    run_load(spark, folder, f"{out}/loaded")
+    run_reports(spark, f"{out}/loaded")
+    run_pricing(spark, f"{out}/loaded", f"{out}/priced")
+    return f"{out}/priced"
+
+
 def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feeds into a fresh work folder, then price lines and orders there."""
-    out = workspace.new_folder(spark, "price")
-    run_load(spark, folder, out)
-    return run_pricing(spark, out)
+    return read_loaded(spark, prepare_priced(spark, folder), "order")
 
 
 # DuckDB SQL stating what each pricing query returns, over the raw feeds.
