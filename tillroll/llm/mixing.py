@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_RANGE = 2000  # about as many documents of one source are sorted together
 
@@ -63,10 +65,10 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     texts have size 0 and take 0.  Reruns agree; rows that are equal in id and
     size are interchangeable.  An empty table stays empty.
     """
-    rows = docs.count()
-    ranges = max(1, rows // ROWS_PER_RANGE)
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
-    sized = docs.withColumn("size", size).withColumn("_weight", F.greatest(quality, F.lit(1e-6)))
+    # Sizes and weights may be costly to tell from a text and are needed three times.
+    sized = stored(docs.select(*own, size.alias("size"), F.greatest(quality, F.lit(1e-6)).alias("_weight")), "sized")
+    ranges = max(1, sized.count() // ROWS_PER_RANGE)
     uniform = (F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
     sized = sized.select(*own, "size", (-F.log(uniform) / F.col("_weight")).alias("_key"),
                          F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")).alias("_source"))

@@ -23,8 +23,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of every document so that the sources meet their target weights."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
-    mix = mixing.mix_sources(docs, mixing.word_count(F.col("text")), mixing.prose_weight(F.col("text")))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"), mixing.prose_weight(F.col("text")).alias("quality"))
+    mix = mixing.mix_sources(docs, F.col("size"), F.col("quality"))
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
