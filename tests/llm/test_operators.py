@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -203,3 +204,16 @@ def test_pipeline_stages_take_effect(spark, sf001):
 
     tokens = corpus_pipeline.run(spark, sf001)
     assert tokens.count() > 0 and tokens.where("n_tokens = 0").count() == 0
+
+
+def test_captures_of_a_table_name_what_they_repeat(spark, sf001):
+    got = {r.page_id: r for r in queries.page_captures(spark, sf001).collect()}
+    pages = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()]
+    first = {}
+    for page_id, html in sorted(pages):
+        first.setdefault(html, page_id)
+    assert len(got) == len(pages)
+    for page_id, html in pages:
+        again = len(html) >= 100 and first[html] != page_id
+        assert got[page_id][1:] == (len(html), hashlib.sha256(html).hexdigest(), "revisit" if again else "response",
+                                    first[html] if again else None)

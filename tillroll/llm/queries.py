@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import fingerprints, mixing, nearest, personal_data, pieces, quality, repeats, sharding, warc
 from tillroll.llm.similarity import similar_documents
+from tillroll.llm.storage import stored
 from tillroll.sources.workspace import new_folder
 
 
@@ -63,17 +64,21 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back, and report each capture's payload and record type."""
     archives = new_folder(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), archives)
+    records = warc.read_archives(spark, archives)
     fields = F.decode(F.when(F.col("record_type") == "metadata", F.col("payload")), "UTF-8")
-    records = warc.read_archives(spark, archives).withColumn("page_id", F.regexp_extract(fields, r"page-id: (-?\d+)", 1))
-    stored = F.col("record_type") == "response"
-    records = records.withColumn("payload_bytes", F.when(stored, F.octet_length("payload")).otherwise(F.col("http_length"))) \
-        .withColumn("digest", F.when(stored, F.sha2("payload", 256)).otherwise(F.regexp_replace("payload_digest", "^sha256:", "")))
-    captures = warc.assemble_captures(records.drop("payload")).select(
-        "capture_id", "response", F.expr("try_cast(metadata[0].page_id as bigint)").alias("page_id"))
-    first = captures.where("response.record_type = 'response'").select(F.col("capture_id").alias("first"), F.col("page_id").alias("refers_to"))
-    return captures.join(first, F.col("response.refers_to") == F.col("first"), "left").select(
-        "page_id", F.col("response.payload_bytes").cast("long").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
-        F.col("response.record_type").alias("record_type"), "refers_to")
+    number = lambda name: F.regexp_extract(fields, rf"(?m)^{name}: (-?\d+)", 1).try_cast("long")
+    has_body = F.col("record_type") == "response"
+    records = records.withColumns({
+        "page_id": number("page-id"), "repeats": number("repeats-page-id"),
+        "payload_bytes": F.when(has_body, F.octet_length("payload")).otherwise(F.col("http_length")).cast("long"),
+        "digest": F.when(has_body, F.sha2("payload", 256)).otherwise(F.regexp_replace("payload_digest", "^sha256:", ""))})
+    # Assembly reads the records several times: parse the archives once and keep what it needs.
+    captures = warc.assemble_captures(stored(records.drop("payload"), "records"))
+    about = F.get("metadata", F.lit(0))
+    return captures.select(
+        about.page_id.alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"), F.col("response.record_type").alias("record_type"),
+        about.repeats.alias("refers_to"))
 
 
 def piece_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

@@ -43,8 +43,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     Of pages whose payloads are equal and at least ``SMALLEST_REVISITED`` bytes
     long, that with the smallest ``page_id`` holds the payload; the others are
     revisits without it.  A null page has an empty payload; a null url or id is
-    left out of the records.  Line breaks in a url are percent-encoded.  Rows
-    that are equal in every column are one capture.
+    left out of the records.  The metadata record holds the page's id and, for
+    a revisit, that of the page it repeats.  Line breaks in a url are
+    percent-encoded.  Rows that are equal in every column are one capture.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("html", F.lit("")).alias("html"),
                          F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"))
@@ -65,8 +66,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     request = _record("request", _record_id("request", "id"),
                       F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n")),
                       "application/http; msgtype=request", *about, ("WARC-Concurrent-To", F.col("id")))
+    field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
     metadata = _record("metadata", _record_id("metadata", "id"),
-                       F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit("")),
+                       F.concat(field("page-id", F.col("page_id")), field("repeats-page-id", F.when(again, F.col("first.page_id")))),
                        "application/warc-fields", *about, ("WARC-Concurrent-To", F.col("id")))
     records = pages.select(F.explode(F.array(request, answer, metadata)).alias("value"))
     records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip", lineSep="\r\n\r\n")
