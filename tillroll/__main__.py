@@ -1,8 +1,9 @@
 """Command line for the stage jobs.
 
-    python -m tillroll load    --input FEEDS --tables TABLES
+    python -m tillroll load    --input FEEDS --tables TABLES [--csv]
     python -m tillroll reports --tables TABLES
     python -m tillroll price   --tables TABLES --output PRICED
+    python -m tillroll validate --input FEEDS --tables TABLES --output OUT
     python -m tillroll apply   --input FEEDS --tables PRICED --output APPLIED
     python -m tillroll export  --tables APPLIED --output OUT [--per-customer]
     python -m tillroll summary --input FEEDS --output OUT [--without-totals]
@@ -22,10 +23,11 @@ from tillroll.session import build_session
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["load", "reports", "price", "apply", "export", "summary", "stock"])
+    parser.add_argument("job", choices=["load", "reports", "price", "validate", "apply", "export", "summary", "stock"])
     parser.add_argument("--input", help="folder of the raw feeds and change tables")
     parser.add_argument("--tables", help="folder of the loaded tables")
     parser.add_argument("--output", help="output folder")
+    parser.add_argument("--csv", action="store_true", help="the raw feeds are headed CSV files")
     parser.add_argument("--per-customer", action="store_true", help="export one folder per customer id")
     parser.add_argument("--without-totals", action="store_true", help="summary documents without order totals")
     parser.add_argument("--master", default=None, help="Spark master, when not given by spark-submit")
@@ -35,11 +37,13 @@ def main(argv=None) -> None:
     from tillroll.plans import change, export, load, price, report
 
     if args.job == "load":
-        result = load.run_load(spark, args.input, args.tables)
+        result = load.run_load(spark, args.input, args.tables, args.csv)
     elif args.job == "reports":
         result = report.run_reports(spark, args.tables)
     elif args.job == "price":
         result = price.run_pricing(spark, args.tables, args.output)
+    elif args.job == "validate":
+        result = change.run_validation(spark, args.tables, args.input, args.output)
     elif args.job == "apply":
         result = change.run_apply(spark, args.tables, args.input, args.output)
     elif args.job == "export":
@@ -48,7 +52,7 @@ def main(argv=None) -> None:
         result = export.run_summary_export(spark, args.input, args.output, not args.without_totals)
     else:
         result = change.run_stock_decisions(spark, args.input, args.output)
-    summary = result.groupBy().count() if args.job in ("export", "summary", "stock", "apply", "price") else result
+    summary = result.groupBy().count() if args.job in ("export", "summary", "stock", "apply", "price", "validate") else result
     summary.show(truncate=False)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import money
-from tillroll.operators import ledger, reports
+from tillroll.operators import inventory, ledger, reports
 from tillroll.operators.changes import (
     LINE_CHANGES,
     PRODUCT_CHANGES,
@@ -455,18 +455,26 @@ def refresh_customer_purchases(stored: DataFrame, keys: DataFrame, customer: Dat
 def decide_stock_requests(requests: DataFrame, product: DataFrame) -> DataFrame:
     """Per-request stock decisions in seq order per product, with the balance after each.
 
-    Requests of products with a null or no opening stock are decided by a
-    column expression (their balance stays null); only products that carry
-    stock go through the ledger fold.
+    Requests of products with a null or no opening stock are all accepted and
+    their balance stays null.  So are those of products whose stock never falls
+    below zero when everything is accepted: their balance is a running sum.
+    Only products that run short go through the ledger fold.
     """
     sr = once_per_seq(requests).where(F.col("kind").isin("reserve", "return"))
     stocked = product.where(F.col("qty_on_hand").isNotNull()).select(F.col("product_id").alias("_sp"),
-                                                                    F.lit(True).alias("_stocked"))
+                                                                    F.col("qty_on_hand").alias("_open"))
     flagged = sr.join(stocked, F.col("product_id") == F.col("_sp"), "left")
-    free = (flagged.where(F.col("_stocked").isNull())
-            .select("seq", "product_id", F.when(F.col("quantity").isNull(), "refused").otherwise("accepted")
-                    .alias("status"), F.lit(None).cast("int").alias("balance")))
-    events = _event(flagged.where(F.col("_stocked")), product_id=F.col("product_id"),
+    status = F.when(F.col("quantity").isNull(), "refused").otherwise("accepted").alias("status")
+    free = (flagged.where(F.col("_open").isNull())
+            .select("seq", "product_id", status, F.lit(None).cast("int").alias("balance")))
+    signed = F.when(F.col("kind") == "reserve", -F.col("quantity")).otherwise(F.col("quantity")).cast("long")
+    moves = flagged.where(F.col("_open").isNotNull()).select(
+        "seq", "product_id", "kind", "quantity", "_open", F.coalesce(signed, F.lit(0)).alias("delta"))
+    walked = _save(inventory.running_stock(moves).withColumn("balance", F.col("_open") + F.col("moved")))
+    short = walked.where(F.col("balance") < 0).select("product_id").distinct()
+    free = free.unionByName(walked.join(short, "product_id", "left_anti").select(
+        "seq", "product_id", status, F.col("balance").cast("int").alias("balance")))
+    events = _event(walked.join(short, "product_id", "left_semi"), product_id=F.col("product_id"),
                     etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity"))
     empty_lines = product.sparkSession.createDataFrame([], "order_id bigint, product_id bigint, quantity int, "
                                                            "unit_price decimal(6,2)")

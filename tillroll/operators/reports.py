@@ -76,6 +76,11 @@ def find_by_folded(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column).isNotNull() & (fold_key(F.col(column)) == target))
 
 
+def find_by_key(df: DataFrame, key: str, value) -> DataFrame:
+    """The same search on a copy stored in order of its folded key, where the scan skips row groups; drops the key."""
+    return df.where(F.col(key) == fold_key(F.lit(value).cast("string"))).drop(key)
+
+
 def find_customers_by_email(customer: DataFrame, email) -> DataFrame:
     return find_by_folded(customer, "email", email)
 

@@ -29,6 +29,18 @@ def validate_line_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.validate_line_changes(t.raw("line_changes"), t.order, t.product, t.raw("product_changes"))
 
 
+def run_validation(spark: SparkSession, tables_dir: str, input_dir: str, output_dir: str) -> DataFrame:
+    """Store the order-line changes that are malformed or name unknown keys as ``quarantined_line_changes``.
+
+    Each failing change is kept whole, with the first check that it fails.
+    """
+    t = Loaded(spark, input_dir)
+    failing = changes.validate_line_changes(t.raw("line_changes"), read_loaded(spark, tables_dir, "order"),
+                                            read_loaded(spark, tables_dir, "product"), t.raw("product_changes"))
+    whole = changes.once_per_seq(t.raw("line_changes")).join(failing.select("seq", "reason"), "seq")
+    return write_table(whole, output_dir, "quarantined_line_changes")
+
+
 def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return changes.price_change_log(Loaded(spark, folder).raw("product_changes"))
 

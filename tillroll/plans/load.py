@@ -93,13 +93,13 @@ def carry_tables(spark: SparkSession, tables_dir: str, output_dir: str, *names:
         write_table(read_loaded(spark, tables_dir, name), output_dir, name)
 
 
-def run_load(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load the four raw feeds into five clean tables and a reject table.
+def run_load(spark: SparkSession, input_dir: str, output_dir: str, csv: bool = False) -> DataFrame:
+    """Load the four raw feeds, Parquet or headed CSV, into five clean tables and a reject table.
 
     Returns one row per written table with its row count and reject count.
     Rerunning with the same locations replaces every table.
     """
-    raw = Loaded(spark, input_dir)
+    raw = Loaded(spark, input_dir, csv)
     product_df, product_rej = ingest.load_products(raw.raw("product_feed"))
     product = write_table(product_df, output_dir, "product")
     customer_df, customer_rej = ingest.load_customers(raw.raw("customer_feed"))

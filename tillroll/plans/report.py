@@ -105,18 +105,39 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     return run_reports(spark, out)
 
 
+def find_stored_customers(spark: SparkSession, tables_dir: str, email: str) -> DataFrame:
+    """Customers with this email, from the copy that :func:`run_reports` stored in email order."""
+    from tillroll.plans.load import read_loaded
+
+    return reports.find_by_key(read_loaded(spark, tables_dir, "customer_by_email"), "_email_key", email)
+
+
+def find_stored_products(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Products with this name, from the copy that :func:`run_reports` stored in name order."""
+    from tillroll.plans.load import read_loaded
+
+    return reports.find_by_key(read_loaded(spark, tables_dir, "product_by_name"), "_name_key", name)
+
+
+def lookup_stored_purchases(spark: SparkSession, tables_dir: str, ids) -> DataFrame:
+    """Rows of the stored customer-purchase report for the given customer ids, without building it again."""
+    from tillroll.plans.load import read_loaded
+
+    return reports.filter_by_key(read_loaded(spark, tables_dir, "customer_purchases"), "ID", sorted(set(ids)))
+
+
 DEFAULT_LOOKUP_IDS = (0, 1, 2, 3)
 
 
 def lookup_customer_purchases(spark: SparkSession, folder: str, ids=DEFAULT_LOOKUP_IDS) -> DataFrame:
     """Rows of the stored customer-purchase report for the given customer ids."""
-    from tillroll.plans.load import read_loaded, run_load
+    from tillroll.plans.load import run_load
     from tillroll.sources import workspace
 
     out = workspace.new_folder(spark, "lookup")
     run_load(spark, folder, out)
     run_reports(spark, out)
-    return reports.filter_by_key(read_loaded(spark, out, "customer_purchases"), "ID", sorted(set(ids)))
+    return lookup_stored_purchases(spark, out, ids)
 
 
 # DuckDB SQL stating what each report returns, over the raw feeds.

@@ -12,17 +12,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ingest, pricing
-from tillroll.sources.feeds import read_feed
+from tillroll.sources.feeds import read_csv_feed, read_feed
 
 
 class Loaded:
-    """The first-stage tables of one input folder, as lazy DataFrames."""
+    """The first-stage tables of one input folder, as lazy DataFrames.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``csv`` the folder holds headed CSV files (``product_feed.csv`` and so on) in place of Parquet tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, csv: bool = False):
         self.spark = spark
         self.folder = folder
+        self.csv = csv
 
     def raw(self, name: str) -> DataFrame:
+        if self.csv:
+            return read_csv_feed(self.spark, f"{self.folder.rstrip('/')}/{name}.csv", name)
         return read_feed(self.spark, self.folder, name)
 
     @cached_property
