@@ -63,3 +63,16 @@ def test_stock_decisions_equal_one_loop(spark):
     got = maintenance.decide_stock_requests(stream, product)
     assert {r.seq: (r.product_id, r.status, r.balance) for r in got.collect()} == want
     assert got.where(F.col("status") == "refused").count() > 0
+
+
+def test_stock_job_stores_the_stock_after_the_last_request(spark, sf001):
+    out = tempfile.mkdtemp(prefix="stock-")
+    decisions = change.run_stock_decisions(spark, sf001, out)
+    last = {}
+    for r in decisions.orderBy("seq").collect():
+        last[r.product_id] = r.balance
+    product = read_feed(spark, sf001, "product_feed").groupBy("product_id").agg(F.min("qty_on_hand").alias("q"), F.count("*").alias("n"))
+    opening = {r.product_id: r.q for r in product.where("n = 1").collect()}
+    final = {r.product_id: r.qty_on_hand for r in read_loaded(spark, out, "product_stock").collect()}
+    assert {k: final[k] for k in opening} == {k: last.get(k, q) for k, q in opening.items()}
+    assert all(v is None or v >= 0 for v in final.values())
