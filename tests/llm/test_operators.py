@@ -53,7 +53,7 @@ def test_similar_documents_equal_brute_force(docs):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
-def test_repeated_passages_equal_brute_force(docs):
+def _check_passages(docs):
     words, seen = {i: WORD.findall(t or "") for i, t in _texts(docs).items()}, {}
     for i, own in words.items():
         for j in range(len(own) - 49):
@@ -69,6 +69,21 @@ def test_repeated_passages_equal_brute_force(docs):
     assert {tuple(r) for r in repeats.repeated_passages(docs).collect()} == want
 
 
+def test_repeated_passages_equal_brute_force(docs):
+    _check_passages(docs)
+
+
+def test_repeated_passages_that_others_share_in_part(spark):
+    """Of each passage that two documents share, four others have the last 40 words after words of their own."""
+    draw, texts = random.Random(11), []
+    for _ in range(40):
+        passage = _prose(draw, 60)
+        texts += [f"{_prose(draw, 30)} {passage} {_prose(draw, 30)}" for _ in range(2)]
+        texts += [f"{_prose(draw, 30)} {' '.join(passage.split()[-40:])} {_prose(draw, 30)}" for _ in range(4)]
+    draw.shuffle(texts)
+    _check_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_mix_meets_targets(docs):
     sized = mixing.mix_sources(docs, mixing.word_count(F.col("text")), mixing.prose_weight(F.col("text")))
     assert set(docs.columns) < set(sized.columns)

@@ -6,6 +6,11 @@ hash.  The choice depends on the words alone, so a passage of ``LEAST_WORDS``
 words has a kept suffix at the same place in every document.  Suffixes that
 begin with a run seen in another document are sorted by what follows, and each
 is compared with its neighbours and extended to the right and to the left.
+
+That decides a run that stands at two places, or among the same words everywhere.
+Otherwise a suffix with other words before the run may sort in between two that
+match, so all windows of ``LEAST_WORDS`` words around such a run are looked up by
+hash as well.
 """
 
 from __future__ import annotations
@@ -37,22 +42,32 @@ def _minimisers(hashes: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def _around(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the words around each run of a text that a match of ``LEAST_WORDS`` words with it can hold."""
+    reach = LEAST_WORDS - GRAM
+    before, after = np.minimum(at, reach), np.minimum(len(runs) - 1 - at, reach)
+    parts = np.stack([runs[at - before], runs[at + after], (before * LEAST_WORDS + after).astype(np.uint64)])
+    return grams(parts.T.ravel(), 3)[::3]
+
+
 def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run hash and place of every suffix kept."""
+    """Run hash and place of every suffix kept, and the hash of what stands around it."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, hashes, bounds in word_hashes(batch.column(1)):
-            runs, owners, places, kept = grams(hashes, GRAM), [], [], []
+            runs, owners, places, kept, around = grams(hashes, GRAM), [], [], [], []
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 if b - a >= GRAM:
                     at = _minimisers(runs[a:b - GRAM + 1])
                     owners.append(np.full(len(at), ids[first + i]))
                     places.append(at)
                     kept.append(runs[a + at])
+                    around.append(_around(runs[a:b - GRAM + 1], at))
             if kept:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(owners), pa.int64()),
-                     pa.array(np.concatenate(places), pa.int32())], ["gram", "doc_id", "place"])
+                     pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(around).view(np.int64))],
+                    ["gram", "doc_id", "place", "around"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +87,27 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int32()))], ["gram", "after", "before", "doc_id", "place"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of ``LEAST_WORDS`` words that holds one of the given runs, by the hashes of its first and last run."""
+    reach = LEAST_WORDS - GRAM
+    for batch in batches:
+        ids, places = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
+        for first, hashes, bounds in word_hashes(batch.column(1)):
+            runs, owners, begins, at = grams(hashes, GRAM), [], [], []
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                if (size := b - a - LEAST_WORDS + 1) > 0:
+                    own = places[first + i].values.to_numpy()
+                    steps = np.bincount(np.clip(own - reach, 0, size), minlength=size + 1) - np.bincount(np.clip(own + 1, 0, size), minlength=size + 1)
+                    begins.append(np.flatnonzero(np.cumsum(steps[:size])))
+                    owners.append(np.full(len(begins[-1]), ids[first + i]))
+                    at.append(a + begins[-1])
+            if at:
+                at = np.concatenate(at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs[at].view(np.int64)), pa.array(runs[at + reach].view(np.int64)), pa.array(np.concatenate(owners), pa.int64()),
+                     pa.array(np.concatenate(begins), pa.int32())], ["head", "tail", "doc_id", "first_word"])
+
+
 def _shared_words(a: str, b: str) -> int:
     if a == b:
         return a.count(" ") + 1 if a else 0
@@ -150,22 +186,35 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     itself.  Rows without an id are left out; rows with equal ids are one document.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    starts = texts.mapInArrow(_starts, "gram long, doc_id long, place int")
-    shared = starts.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    starts = texts.mapInArrow(_starts, "gram long, doc_id long, place int, around long")
+    shared = starts.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                        ((F.count("*") > 2) & (F.min("around") < F.max("around"))).alias("mixed")).where("low < high")
     # Stored, so that the join has an exchange of its own, whose large partitions Spark splits.
-    wanted = starts.join(stored(shared.select("gram"), "shared-runs"), "gram").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("starts"))
+    wanted = starts.join(stored(shared.select("gram", "mixed"), "shared-runs"), "gram")
+    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place", "mixed")).alias("starts")), "shared-starts")
     suffixes = texts.join(wanted, "doc_id").select("doc_id", "text", "starts").mapInArrow(_suffixes, _SUFFIX)
     order = ["gram", "after", "before", "doc_id", "place"]
     found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND)
-    return _joined(found)
+    return _joined(found, _repeated_windows(texts, wanted))
+
+
+def _repeated_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Windows that another document has too, around runs that neighbours alone don't decide."""
+    mixed = wanted.select("doc_id", F.filter("starts", lambda s: s.mixed).place.alias("places")).where(F.size("places") > 0)
+    windows = texts.join(mixed, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        _windows, "head long, tail long, doc_id long, first_word int")
+    windows = stored(windows, "windows")
+    repeated = windows.groupBy("head", "tail").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return windows.join(stored(repeated.select("head", "tail"), "repeated-windows"), ["head", "tail"]).select(
+        "doc_id", "first_word", (F.col("first_word") + LEAST_WORDS).alias("end_word"))
 
 
-def _joined(found: DataFrame) -> DataFrame:
-    """Unite the matches of each document."""
+def _joined(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Unite the matches and repeated windows of each document."""
     found = stored(found, "matches")
     # Two suffixes per partition: few, however long the input.
     edges = found.where("gram is not null").withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_across, "doc_id long, first_word int, end_word int")
-    spans = found.where("gram is null").select("doc_id", "first_word", "end_word").unionByName(edges)
+    spans = found.where("gram is null").select("doc_id", "first_word", "end_word").unionByName(edges).unionByName(windows)
     each = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
     last = lambda done: F.element_at(done, -1)
     unite = lambda done, s: F.when((F.size(done) > 0) & (s.first_word <= last(done).end_word), F.concat(
