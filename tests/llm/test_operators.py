@@ -183,6 +183,20 @@ def test_patterns_and_tagger_find_personal_data():
     assert personal_data.pattern_spans("a" * 200_000 + "@") == []
 
 
+def test_tagger_learns_from_distinct_windows(spark, monkeypatch):
+    """One text with thousands of copies takes no more of the training windows than a single one."""
+    draw, given = random.Random(2), []
+    # Made-up phone numbers.
+    texts = [f"{_prose(draw, 3)} +1 (203) 555-{i:04d} {_prose(draw, 3)}" for i in range(300)]
+    first_window = F.substring("text", 1, personal_data.WINDOW)
+    copied = spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64(first_window)).first().text
+    monkeypatch.setattr(personal_data, "char_classes", lambda windows, size: given.extend(windows))
+    monkeypatch.setattr(personal_data, "train", lambda *_: None)
+    personal_data.fit_tagger(spark.createDataFrame([(t,) for t in texts + [copied] * 4000], "text string"))
+    whole = [w for w in given if "+1" in w]
+    assert len(whole) == len(set(whole)) >= 300
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     scores = queries.quality_scores(spark, sf01)
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet")).where("quality is not null")

@@ -98,7 +98,7 @@ def _without_country_code(text: str, tags: list[int]) -> tuple[str, list[int]]:
 
 
 def fit_tagger(docs: DataFrame) -> Tagger | None:
-    """Train on at most ``TRAINING_WINDOWS`` windows of the corpus, chosen by hash; None if it has none."""
+    """Train on at most ``TRAINING_WINDOWS`` distinct windows of the corpus, chosen by hash; None if it has none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             windows, tags = [], []
@@ -113,7 +113,7 @@ def fit_tagger(docs: DataFrame) -> Tagger | None:
             yield pa.RecordBatch.from_arrays([pa.array(windows, pa.string()), pa.array(tags, pa.binary())], ["window", "tags"])
 
     windows = docs.select("text").mapInArrow(run, "window string, tags binary")
-    rows = windows.orderBy(F.xxhash64("window"), "window", "tags").limit(TRAINING_WINDOWS).collect()
+    rows = windows.distinct().orderBy(F.xxhash64("window"), "window", "tags").limit(TRAINING_WINDOWS).collect()
     if not rows:
         return None
     texts = [(r["window"], list(r["tags"])) for r in rows]
