@@ -212,6 +212,18 @@ def test_suggestions_follow_related_products_not_popular_ones(spark):
     assert [r.product_id for r in first] == [3]
 
 
+def test_suggestions_for_who_has_all_best_sellers(spark):
+    """Customer 0 has the 120 products that sell best, each bought alone; the next five fill the places."""
+    from tillroll.operators.recommend import recommend_products
+
+    bought = [(0, p) for p in range(120)] + [(1000 + p, p) for p in range(130)]
+    lines = spark.createDataFrame([(o, p) for o, (_, p) in enumerate(bought)], "order_id long, product_id long")
+    orders = spark.createDataFrame([(o, c) for o, (c, _) in enumerate(bought)], "order_id long, customer_id long")
+    got = recommend_products(lines, orders).groupBy("customer_id").agg(F.sort_array(F.collect_list("product_id")).alias("products")).collect()
+    assert len(got) == 131 and all(len(r.products) == 5 for r in got)
+    assert next(r.products for r in got if r.customer_id == 0) == [120, 121, 122, 123, 124]
+
+
 def test_strict_batch_starts_at_the_opening_stock(spark):
     from tillroll.operators.inventory import NotEnoughQuantity, reserve_stock_strict
 
