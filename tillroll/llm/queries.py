@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, mixing, nearest, personal_data, pieces, quality, repeats, sharding, warc
+from tillroll.llm import fingerprints, licenses, mixing, nearest, personal_data, pieces, quality, repeats, sharding, warc
 from tillroll.llm.similarity import similar_documents
 from tillroll.llm.storage import stored
 from tillroll.sources.workspace import new_folder
@@ -113,3 +113,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose four-word shingles are at least 85 % alike, by connected group."""
     return similar_documents(_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document: where licences are named, and the labels of all notices found."""
+    notices = licenses.NAMES + licenses.NOTICES
+    found = licenses.find_notices(_table(spark, folder, "documents"), notices)
+    names = F.filter("places", lambda p: p.notice < len(licenses.NAMES))
+    starts = names.start.cast("array<long>")
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), licenses.labels_of(names, notices).alias("base_labels"),
+        licenses.labels_of(F.col("places"), notices).alias("labels"),
+        F.coalesce(F.array_max(F.col("places").share), F.lit(0.0)).alias("score"))
