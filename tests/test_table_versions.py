@@ -1,4 +1,4 @@
-"""Applied changes last: each run starts from the tables that the one before it wrote."""
+"""Applied changes last: each run adds a version to the tables that the one before it left."""
 
 import os
 import tempfile
@@ -8,57 +8,77 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.change import STREAMS, median_seq, run_apply
 from tillroll.plans.export import run_export
-from tillroll.plans.load import read_loaded
 from tillroll.plans.price import prepare_priced
 from tillroll.plans.tables import Loaded
+from tillroll.sources.versions import TableVersions
 
 TABLES = ("order_line", "order", "product", "product_buyers", "customer_purchases", "price_log", "change_outcomes")
 
 
-def _contents(spark, folder):
-    return {n: sorted(map(str, read_loaded(spark, folder, n).collect())) for n in TABLES}
+def _contents(spark, folder, version=None):
+    tables = TableVersions(spark, folder, version)
+    return {n: sorted(map(str, tables.read(n).collect())) for n in TABLES}
 
 
 @pytest.fixture(scope="module")
-def runs(spark, sf001):
-    """The priced tables, a work folder, and the result of applying all changes at once."""
-    work = tempfile.mkdtemp(prefix="versions-")
-    priced, whole = prepare_priced(spark, sf001), os.path.join(work, "whole")
-    run_apply(spark, priced, sf001, whole)
-    return priced, work, whole
-
-
-def test_two_half_runs_equal_one_and_a_rerun_changes_nothing(spark, sf001, runs):
-    priced, work, whole = runs
-    t = Loaded(spark, sf001)
-    half, first, both = (os.path.join(work, n) for n in ("half", "first", "both"))
-    middle = median_seq(t)
+def priced(spark, sf001):
+    """Priced tables in small buckets, as version 0; version 1 has all changes applied at once."""
+    folder = prepare_priced(spark, sf001, rows_per_bucket=100)
+    run_apply(spark, folder, sf001)
+    return folder
+
+
+def _part(spark, folder, condition):
+    """The change streams of a folder, only rows that meet the condition."""
+    part = tempfile.mkdtemp(prefix="part-")
     for name in STREAMS:
-        t.raw(name).where(F.col("seq") <= middle).write.parquet(os.path.join(half, f"{name}.parquet"))
-    run_apply(spark, priced, half, first)
-    run_apply(spark, first, sf001, both)  # brings the first half again
-    want = _contents(spark, whole)
-    assert _contents(spark, first) != want and _contents(spark, both) == want
+        Loaded(spark, folder).raw(name).where(condition).write.parquet(os.path.join(part, f"{name}.parquet"))
+    return part
+
+
+def test_two_half_runs_equal_one_and_a_rerun_changes_nothing(spark, sf001, priced):
+    want, middle = _contents(spark, priced, 1), median_seq(Loaded(spark, sf001))
+    run_apply(spark, priced, _part(spark, sf001, F.col("seq") <= middle), version=0)
+    half = TableVersions(spark, priced)
+    assert _contents(spark, priced, half.version) != want
+    run_apply(spark, priced, sf001, version=half.version)  # brings the first half again
+    assert _contents(spark, priced) == want
+    before = TableVersions(spark, priced)
+    run_apply(spark, priced, sf001)
+    after = TableVersions(spark, priced)
+    assert after.version == before.version + 1 and after.tables == before.tables  # not one file was written
+
+
+def test_one_changed_line_rewrites_few_buckets(spark, sf001, priced):
+    seq = (TableVersions(spark, priced, 1).read("change_outcomes").where("source = 'line_changes' and status = 'applied'")
+           .agg(F.min("seq")).first()[0])
+    run_apply(spark, priced, _part(spark, sf001, F.col("seq") == seq), version=0)
+    before, after = TableVersions(spark, priced, 0), TableVersions(spark, priced)
+    for name in TABLES:
+        old, new = (t.tables[name]["files"] for t in (before, after))
+        rewritten = [b for b in new if new[b] != old.get(b)]
+        assert len(rewritten) <= 2, name
+    assert len(before.tables["order_line"]["files"]) > 20
 
 
-def test_export_holds_the_changes(spark, runs):
-    priced, work, whole = runs
-    before, after = ({r.customer_id: r.document for r in run_export(spark, d, os.path.join(work, n)).collect()}
-                     for d, n in ((priced, "export-before"), (whole, "export-after")))
+def test_export_holds_the_changes(spark, sf001, priced):
+    fresh = prepare_priced(spark, sf001)
+    docs = lambda name: {r.customer_id: r.document for r in run_export(spark, fresh, os.path.join(fresh, name)).collect()}
+    before = docs("export-before")
+    run_apply(spark, fresh, sf001)
+    after = docs("export-after")
     assert before.keys() == after.keys() and before != after
 
 
 @pytest.mark.parametrize("op", ["insert", "update", "delete"])
-def test_one_kind_of_line_change_keeps_totals_and_stock(spark, sf001, runs, op):
-    priced, work, _ = runs
-    out = os.path.join(work, op)
-    run_apply(spark, priced, sf001, out, streams=("line_changes",), line_ops=(op,))
-    lines, orders = read_loaded(spark, out, "order_line"), read_loaded(spark, out, "order")
-    changed = lines.exceptAll(read_loaded(spark, priced, "order_line")).count()
-    assert changed > 0 or op == "delete" and lines.count() < read_loaded(spark, priced, "order_line").count()
+def test_one_kind_of_line_change_keeps_totals_and_stock(spark, sf001, priced, op):
+    run_apply(spark, priced, sf001, streams=("line_changes",), line_ops=(op,), version=0)
+    old, new = TableVersions(spark, priced, 0), TableVersions(spark, priced)
+    lines, orders = new.read("order_line"), new.read("order")
+    changed = lines.exceptAll(old.read("order_line")).count()
+    assert changed > 0 or op == "delete" and lines.count() < old.read("order_line").count()
     totals = lines.groupBy("order_id").agg(F.sum("line_total").alias("sum"))
     assert orders.join(totals, "order_id", "left").where(~F.col("order_total").eqNullSafe(F.col("sum"))).count() == 0
-    moved = lambda d: read_loaded(spark, d, "product").agg(F.sum("qty_on_hand")).first()[0]
-    taken = lambda d: read_loaded(spark, d, "order_line").join(
-        read_loaded(spark, d, "product").where("qty_on_hand is not null"), "product_id").agg(F.sum("quantity")).first()[0]
-    assert moved(out) + taken(out) == moved(priced) + taken(priced)
+    moved = lambda t: t.read("product").agg(F.sum("qty_on_hand")).first()[0]
+    taken = lambda t: t.read("order_line").join(t.read("product").where("qty_on_hand is not null"), "product_id").agg(F.sum("quantity")).first()[0]
+    assert moved(new) + taken(new) == moved(old) + taken(old)

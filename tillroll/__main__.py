@@ -4,8 +4,8 @@
     python -m tillroll reports --tables TABLES
     python -m tillroll price   --tables TABLES --output PRICED
     python -m tillroll validate --input FEEDS --tables TABLES --output OUT
-    python -m tillroll apply   --input FEEDS --tables PRICED --output APPLIED
-    python -m tillroll export  --tables APPLIED --output OUT [--per-customer]
+    python -m tillroll apply   --input FEEDS --tables PRICED
+    python -m tillroll export  --tables PRICED --output OUT [--per-customer]
     python -m tillroll summary --input FEEDS --output OUT [--without-totals]
     python -m tillroll stock   --input FEEDS --output OUT
 
@@ -45,7 +45,7 @@ def main(argv=None) -> None:
     elif args.job == "validate":
         result = change.run_validation(spark, args.tables, args.input, args.output)
     elif args.job == "apply":
-        result = change.run_apply(spark, args.tables, args.input, args.output)
+        result = change.run_apply(spark, args.tables, args.input)
     elif args.job == "export":
         result = export.run_export(spark, args.tables, args.output, args.per_customer)
     elif args.job == "summary":

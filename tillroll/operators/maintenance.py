@@ -22,7 +22,7 @@ lines, which are merged into the unchanged tables with anti-joins and unions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ from tillroll.operators.changes import (
 )
 from tillroll.functions.scans import prior_value
 from tillroll.sources import workspace
+from tillroll.sources.versions import NextVersion
 
 OPENING_SEQ = -(2**63)
 WHOLE = ledger.WHOLE
@@ -160,13 +161,15 @@ def _pin(events: DataFrame, product: DataFrame, product_events: DataFrame | None
     lane_writes = events.where((F.col("lane") != F.lit(WHOLE)) & F.col("etype").isin("I", "U", "Y"))
     rest = events.where(~((F.col("lane") != F.lit(WHOLE)) & F.col("etype").isin("I", "U", "Y")))
     rows = lane_writes.withColumn("_p", F.lit(None).cast("struct<c:bigint>"))
-    if product_events is not None:
+    if product_events is None:
+        scanned = rows.withColumnRenamed("_p", "_prior")
+    else:
         touched = lane_writes.select("product_id").distinct()
         changes_of = (product_events.join(touched, "product_id", "left_semi")
                       .select(*[F.col(c) for c in EVENT_COLUMNS])
                       .withColumn("_p", F.struct(F.col("price_cents").alias("c"))))
         rows = rows.unionByName(changes_of.withColumn("etype", F.lit("_change")))
-    scanned = prior_value(rows, ["product_id"], "seq", F.col("_p"), "_prior", "last")
+        scanned = prior_value(rows, ["product_id"], "seq", F.col("_p"), "_prior", "last")
     loaded = product.select(F.col("product_id").alias("_lp"), F.struct(_cents(F.col("current_price")).alias("c"))
                             .alias("_loaded"))
     pinned = (scanned.where(F.col("etype") != "_change")
@@ -429,27 +432,52 @@ def touched_report_keys(applied: Applied, product: DataFrame, orders: DataFrame,
     return products, customers
 
 
-def refresh_product_buyers(stored: DataFrame, keys: DataFrame, products: DataFrame, lines: DataFrame,
-                           orders: DataFrame, customer: DataFrame) -> DataFrame:
-    """Replace the stored buyer rows of the given products with rows computed from the current tables."""
-    k = keys.select(F.col("product_id").alias("productID")).distinct()
-    untouched = stored.join(k, "productID", "left_anti")
+def product_buyer_rows(keys: DataFrame, products: DataFrame, lines: DataFrame, orders: DataFrame,
+                       customer: DataFrame) -> DataFrame:
+    """Buyer rows of the given products, computed from the current tables."""
     scoped_products = products.join(keys.select("product_id").distinct(), "product_id", "left_semi")
     scoped_lines = lines.join(keys.select("product_id").distinct(), "product_id", "left_semi")
-    fresh = reports.product_buyers(scoped_products, scoped_lines, orders, customer)
-    return untouched.unionByName(fresh)
+    return reports.product_buyers(scoped_products, scoped_lines, orders, customer)
 
 
-def refresh_customer_purchases(stored: DataFrame, keys: DataFrame, customer: DataFrame, orders: DataFrame,
-                               lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Replace the stored purchase rows of the given customers with rows computed from the current tables."""
-    k = keys.select(F.col("customer_id").alias("ID")).distinct()
-    untouched = stored.join(k, "ID", "left_anti")
+def customer_purchase_rows(keys: DataFrame, customer: DataFrame, orders: DataFrame, lines: DataFrame,
+                           products: DataFrame) -> DataFrame:
+    """Purchase rows of the given customers, computed from the current tables."""
     scoped_customers = customer.join(keys.select("customer_id").distinct(), "customer_id", "left_semi")
     scoped_orders = orders.join(keys.select("customer_id").distinct(), "customer_id", "left_semi")
     scoped_lines = lines.join(scoped_orders.select("order_id"), "order_id", "left_semi")
-    fresh = reports.customer_purchases(scoped_customers, scoped_orders, scoped_lines, products)
-    return untouched.unionByName(fresh)
+    return reports.customer_purchases(scoped_customers, scoped_orders, scoped_lines, products)
+
+
+def write_applied(out: NextVersion, applied: Applied) -> None:
+    """Bring the stored tables and both stored reports up to date with applied changes.
+
+    Only rows that differ from the stored ones are written, and with them the
+    totals of their orders and the report rows of their products and customers.
+    """
+    product, lines, customer = out.read("product"), out.read("order_line"), out.read("customer")
+    changed_lines = _save(_differing(applied.line_rows, lines, ["order_id", "product_id"], ["quantity", "unit_price"]))
+    changed_products = _save(_differing(applied.product_rows.withColumn("present", F.lit(True)), product, ["product_id"],
+                                        ["name", "current_price", "qty_on_hand"]).drop("present"))
+    applied = replace(applied, line_rows=changed_lines, product_rows=changed_products)
+    total = money.line_total(F.col("unit_price"), F.col("quantity")).alias("line_total")
+    new_lines = out.change("order_line", changed_lines.select("order_id", "product_id"),
+                           changed_lines.where("present").drop("present").select("*", total))
+    touched = touched_orders(applied)
+    new_orders = out.change("order", touched, refresh_order_totals(out.read("order").join(touched, "order_id", "left_semi"), new_lines, applied))
+    new_products = out.change("product", changed_products.select("product_id"), changed_products)
+    product_keys, customer_keys = map(_save, touched_report_keys(applied, product, new_orders, new_lines))
+    out.change("product_buyers", product_keys.select(F.col("product_id").alias("productID")),
+               product_buyer_rows(product_keys, new_products, new_lines, new_orders, customer))
+    out.change("customer_purchases", customer_keys.select(F.col("customer_id").alias("ID")),
+               customer_purchase_rows(customer_keys, customer, new_orders, new_lines, new_products))
+
+
+def _differing(rows: DataFrame, stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Rows whose presence or values differ from those stored under the same keys."""
+    old = stored.select(*keys, F.struct(*values).alias("_old"))
+    same = F.when(F.col("present"), F.struct(*values).eqNullSafe(F.col("_old"))).otherwise(F.col("_old").isNull())
+    return rows.join(old, keys, "left").where(~same).select(*keys, *values, "present")
 
 
 def decide_stock_requests(requests: DataFrame, product: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes, inventory, maintenance, pricing
 from tillroll.operators.maintenance import Applied, ChangeSet
-from tillroll.plans.load import another_folder, carry_tables, read_loaded, write_table
+from tillroll.plans.load import read_loaded, write_table
 from tillroll.plans.price import prepare_priced
 from tillroll.plans.tables import Loaded, with_loaded
-from tillroll.sources import workspace
+from tillroll.sources.versions import TableVersions
 
 STREAMS = (changes.PRODUCT_CHANGES, changes.LINE_CHANGES, changes.STOCK_REQUESTS)
 
@@ -183,49 +183,39 @@ def order_lines_as_of(spark: SparkSession, folder: str, as_of_seq=None) -> DataF
     return maintenance.final_lines(lines, applied)
 
 
-def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, output_dir: str, streams=STREAMS,
-              line_ops: tuple[str, ...] | None = None) -> DataFrame:
-    """Apply the change streams of ``input_dir`` to the priced tables of ``tables_dir``.
+def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, streams=STREAMS, line_ops: tuple[str, ...] | None = None,
+              version: int | None = None) -> DataFrame:
+    """Apply the change streams of ``input_dir`` to the priced tables of ``tables_dir``, as their next version.
 
-    Writes a complete set of tables to ``output_dir`` under the same names, so
-    one run's output is the next run's input: changed lines, orders and
-    products, both stored reports refreshed for the keys touched, the price log
-    and the outcomes with those of this run added, and refused_changes.  A
-    change whose seq has an outcome already is skipped.  The input tables stay
-    as they are, so a stopped run is simply started again.  ``line_ops`` limits
-    the order-line changes to these operations.  Returns the outcomes of all
-    changes applied so far.
+    Rewrites the buckets that hold changed lines, orders and products and the
+    report rows of the keys touched, and adds to the price log and to the
+    outcomes, which give a reason for every refused change.  A change whose seq
+    has an outcome already is skipped, so a run that stopped is simply started
+    again.  ``line_ops`` limits the order-line changes to these operations;
+    ``version`` starts from an earlier version of the tables.  Returns the
+    outcomes of all changes applied so far.
     """
-    another_folder(tables_dir, output_dir)
-    t = Loaded(spark, input_dir)
-    read = lambda name: read_loaded(spark, tables_dir, name)
-    earlier, product, lines, orders = (read(n) for n in ("change_outcomes", "product", "order_line", "order"))
-    fresh = {n: t.raw(n).join(earlier.select("seq"), "seq", "left_anti") for n in streams}
+    tables, t = TableVersions(spark, tables_dir, version), Loaded(spark, input_dir)
+    decided = tables.read("change_outcomes").select("seq")
+    fresh = {n: t.raw(n).join(decided, "seq", "left_anti") for n in streams}
     if line_ops is not None:
         fresh["line_changes"] = fresh["line_changes"].where(F.col("op").isin(*line_ops))
-    applied = maintenance.apply_change_set(ChangeSet(**fresh), product, lines.drop("line_total"), orders)
-    outcomes = write_table(earlier.unionByName(applied.outcomes), output_dir, "change_outcomes")
-    new_lines = write_table(maintenance.final_lines(lines, applied), output_dir, "order_line")
-    new_orders = write_table(maintenance.refresh_order_totals(orders, new_lines, applied), output_dir, "order")
-    new_products = write_table(maintenance.final_products(product, applied), output_dir, "product")
-    log = read("price_log")
-    write_table(log if applied.price_log is None else log.unionByName(applied.price_log), output_dir, "price_log")
-    write_table(outcomes.where(F.col("status") == "refused"), output_dir, "refused_changes")
-    carry_tables(spark, tables_dir, output_dir, "customer", "city")
-    customer = read_loaded(spark, output_dir, "customer")
-    product_keys, customer_keys = maintenance.touched_report_keys(applied, product, new_orders, new_lines)
-    write_table(maintenance.refresh_product_buyers(read("product_buyers"), product_keys, new_products, new_lines, new_orders,
-                                                   customer), output_dir, "product_buyers")
-    write_table(maintenance.refresh_customer_purchases(read("customer_purchases"), customer_keys, customer, new_orders,
-                                                       new_lines, new_products), output_dir, "customer_purchases")
+    applied = maintenance.apply_change_set(ChangeSet(**fresh), tables.read("product"), tables.read("order_line").drop("line_total"),
+                                           tables.read("order"))
+    out = tables.next()
+    maintenance.write_applied(out, applied)
+    if applied.price_log is not None:
+        out.append("price_log", applied.price_log)
+    outcomes = out.append("change_outcomes", applied.outcomes)
+    out.publish()
     return outcomes.select("seq", "source", "status")
 
 
 def _applied(spark: SparkSession, folder: str, table: str, **only) -> DataFrame:
     """A table as the apply job leaves it, with everything from the load on done in a fresh work folder."""
-    out = workspace.new_folder(spark, "applied")
-    run_apply(spark, prepare_priced(spark, folder), folder, out, **only)
-    return read_loaded(spark, out, table)
+    tables = prepare_priced(spark, folder)
+    run_apply(spark, tables, folder, **only)
+    return read_loaded(spark, tables, table)
 
 
 def insert_lines(spark: SparkSession, folder: str) -> DataFrame:

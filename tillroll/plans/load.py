@@ -15,6 +15,7 @@ from tillroll.operators import ingest, quality
 from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
 from tillroll.sources.feeds import read_feed
+from tillroll.sources.versions import TableVersions
 
 LOADED_TABLES = ["product", "customer", "city", "order", "order_line"]
 
@@ -72,13 +73,15 @@ def table_location(out: str, name: str) -> str:
 
 
 def read_loaded(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(out, name))
+    """A stored table: its latest version if the folder keeps versions of it, else the plain table."""
+    versions = TableVersions(spark, out)
+    return versions.read(name) if name in versions.tables else spark.read.parquet(table_location(out, name))
 
 
 def write_table(df: DataFrame, out: str, name: str) -> DataFrame:
-    """Replace a stored table and return a DataFrame reading it back."""
+    """Replace a plain stored table and return a DataFrame reading it back."""
     df.write.mode("overwrite").parquet(table_location(out, name))
-    return read_loaded(df.sparkSession, out, name)
+    return df.sparkSession.read.parquet(table_location(out, name))
 
 
 def another_folder(tables_dir: str, output_dir: str) -> None:
@@ -87,12 +90,6 @@ def another_folder(tables_dir: str, output_dir: str) -> None:
         raise ValueError("the output folder must differ from the folder of the tables read")
 
 
-def carry_tables(spark: SparkSession, tables_dir: str, output_dir: str, *names: str) -> None:
-    """Copy tables that a job leaves as they are, so that its output folder is complete."""
-    for name in names:
-        write_table(read_loaded(spark, tables_dir, name), output_dir, name)
-
-
 def run_load(spark: SparkSession, input_dir: str, output_dir: str, csv: bool = False) -> DataFrame:
     """Load the four raw feeds, Parquet or headed CSV, into five clean tables and a reject table.
 

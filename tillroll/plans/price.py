@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import pricing, reports
-from tillroll.plans.load import another_folder, carry_tables, read_loaded, run_load, write_table
+from tillroll.plans.load import another_folder, read_loaded, run_load
 from tillroll.plans.report import run_reports
 from tillroll.plans.tables import Loaded, with_loaded
 from tillroll.sources import workspace
+from tillroll.sources.versions import ROWS_PER_BUCKET, TableVersions
 
 
 def fill_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,34 +38,37 @@ PRICE_LOG = "log_id bigint, old_price decimal(6,2), new_price decimal(6,2), chan
 OUTCOMES = "seq bigint, source string, status string, reason string"
 
 
-def run_pricing(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+def run_pricing(spark: SparkSession, tables_dir: str, output_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Price the loaded lines and orders of ``tables_dir`` and refresh the stored purchase report.
 
-    Writes a complete set of tables to ``output_dir`` under the same names:
+    Writes a complete set of tables to ``output_dir`` as one version, in
+    buckets of about ``rows_per_bucket`` rows, on which the apply job builds:
     order_line with unit_price and line_total, order with order_total,
     customer_purchases, and the others as they are.  The price log and the
     outcomes of changes start empty there.
     """
     another_folder(tables_dir, output_dir)
-    carry_tables(spark, tables_dir, output_dir, "product", "customer", "city", "product_buyers")
-    product = read_loaded(spark, output_dir, "product")
-    lines = pricing.line_totals(pricing.fill_unit_prices(read_loaded(spark, tables_dir, "order_line"), product))
-    priced_lines = write_table(lines, output_dir, "order_line")
-    orders = pricing.fill_order_totals(read_loaded(spark, tables_dir, "order"), pricing.order_totals(priced_lines))
-    priced_orders = write_table(orders, output_dir, "order")
-    purchases = reports.customer_purchases(read_loaded(spark, output_dir, "customer"), priced_orders, priced_lines, product)
-    write_table(purchases, output_dir, "customer_purchases")
-    write_table(spark.createDataFrame([], PRICE_LOG), output_dir, "price_log")
-    write_table(spark.createDataFrame([], OUTCOMES), output_dir, "change_outcomes")
-    return priced_orders
-
-
-def prepare_priced(spark: SparkSession, folder: str) -> str:
+    out = TableVersions(spark, output_dir).next()
+    write = lambda name, rows, key, ordered=False: out.replace(name, rows, key, ordered, rows_per_bucket)
+    product, customer = (write(n, read_loaded(spark, tables_dir, n), f"{n}_id") for n in ("product", "customer"))
+    write("city", read_loaded(spark, tables_dir, "city"), "zip")
+    write("product_buyers", read_loaded(spark, tables_dir, "product_buyers"), "productID")
+    lines = write("order_line", pricing.line_totals(pricing.fill_unit_prices(read_loaded(spark, tables_dir, "order_line"), product)),
+                  "order_id")
+    orders = write("order", pricing.fill_order_totals(read_loaded(spark, tables_dir, "order"), pricing.order_totals(lines)), "order_id")
+    write("customer_purchases", reports.customer_purchases(customer, orders, lines, product), "ID")
+    write("price_log", spark.createDataFrame([], PRICE_LOG), "log_id", ordered=True)
+    write("change_outcomes", spark.createDataFrame([], OUTCOMES), "seq", ordered=True)
+    out.publish()
+    return orders
+
+
+def prepare_priced(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> str:
     """Load, report on and price raw feeds below a fresh work folder; return the folder of the priced tables."""
     out = workspace.new_folder(spark, "priced")
     run_load(spark, folder, f"{out}/loaded")
     run_reports(spark, f"{out}/loaded")
-    run_pricing(spark, f"{out}/loaded", f"{out}/priced")
+    run_pricing(spark, f"{out}/loaded", f"{out}/priced", rows_per_bucket)
     return f"{out}/priced"
 
 
