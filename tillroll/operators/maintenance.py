@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -61,6 +61,11 @@ def _event(df: DataFrame, **cols) -> DataFrame:
     return df.select(*[defaults[c].alias(c) if c in defaults else F.col(c) for c in EVENT_COLUMNS])
 
 
+def event_table(spark: SparkSession) -> DataFrame:
+    """An empty table of ledger events."""
+    return _event(spark.range(0).select(F.col("id").alias("product_id"), F.col("id").alias("seq"), F.lit("").alias("etype")))
+
+
 @dataclass
 class ChangeSet:
     """The deduplicated changes of one batch, split by stream."""
@@ -218,15 +223,11 @@ class Applied:
     price_log: DataFrame | None  # price change log of the product changes
 
 
-def _save(df: DataFrame) -> DataFrame:
-    """Materialise a fold result in the shared checkpoint folder, cutting its lineage."""
-    workspace.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialise(df: DataFrame) -> DataFrame:
-    """Store an input in the shared checkpoint folder so later plans start from it, not from its lineage."""
-    return _save(df)
+    """Store a table in the shared work folder and read it back, which cuts its lineage and lets later steps read single columns."""
+    folder = workspace.new_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, orders: DataFrame) -> Applied:
@@ -265,7 +266,7 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
                                 etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity"))
         touched.append(request_events.select("product_id"))
     if changes.line_changes is not None:
-        checked = _save(_static_line_checks(once_per_seq(changes.line_changes), orders))
+        checked = materialise(_static_line_checks(once_per_seq(changes.line_changes), orders))
         static_refusals.append(checked.where(F.col("_static").isNotNull())
                                .select("seq", F.lit(LINE_CHANGES).alias("source"), F.col("_static").alias("reason")))
         images = checked.where(F.col("_static").isNull())
@@ -274,7 +275,7 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
     all_touched = touched[0]
     for t in touched[1:]:
         all_touched = all_touched.unionByName(t)
-    free = _save(_stock_free_products(product, product_events, all_touched))
+    free = materialise(_stock_free_products(product, product_events, all_touched))
 
     free_products = None
     if product_events is not None:
@@ -303,11 +304,11 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
     for e in events[1:]:
         base = base.unionByName(e)
     if moves is not None:
-        moves = _save(moves)
+        moves = materialise(moves)
         base = base.unionByName(_move_events(moves, base.sparkSession.createDataFrame([], "seq bigint, assume boolean")))
-    pinned = _pin(_save(base), product, product_events)
-    prepared = _save(pinned.unionByName(_openings(pinned, product, lines)))
-    folded = _save(_fold_events(prepared)) if moves is None else _settle_moves(prepared, moves)
+    pinned = _pin(materialise(base), product, product_events)
+    prepared = materialise(pinned.unionByName(_openings(pinned, product, lines)))
+    folded = materialise(_fold_events(prepared)) if moves is None else _settle_moves(prepared, moves)
 
     outcomes = _outcomes(folded, static_refusals, decided)
     product_rows = (folded.where(F.col("rec") == "product")
@@ -338,10 +339,10 @@ def _settle_moves(prepared: DataFrame, moves: DataFrame) -> DataFrame:
     """
     is_half = F.col("etype").isin("X", "Y")
     halves = prepared.where(is_half)
-    ledgers = _save(halves.select("product_id", "lane").distinct())
-    first = _save(_fold_events(prepared))
+    ledgers = materialise(halves.select("product_id", "lane").distinct())
+    first = materialise(_fold_events(prepared))
     steady = first.join(ledgers, ["product_id", "lane"], "left_anti")
-    involved = _save(prepared.where(~is_half).join(ledgers, ["product_id", "lane"], "left_semi"))
+    involved = materialise(prepared.where(~is_half).join(ledgers, ["product_id", "lane"], "left_semi"))
     folded_moving = first.join(ledgers, ["product_id", "lane"], "left_semi")
     assumed = None
     while True:
@@ -350,10 +351,10 @@ def _settle_moves(prepared: DataFrame, moves: DataFrame) -> DataFrame:
         previous = (moves.select("seq", F.lit(True).alias("assume")) if assumed is None else assumed)
         if previous.join(verdicts, "seq").where(F.col("assume") != F.col("decided")).limit(1).count() == 0:
             return steady.unionByName(folded_moving)
-        assumed = _save(verdicts.select("seq", F.col("decided").alias("assume")))
+        assumed = materialise(verdicts.select("seq", F.col("decided").alias("assume")))
         refreshed = (halves.drop("assume").join(assumed, "seq", "left")
                      .withColumn("assume", F.coalesce(F.col("assume"), F.lit(True))).select(*EVENT_COLUMNS))
-        folded_moving = _save(_fold_events(involved.unionByName(refreshed)))
+        folded_moving = materialise(_fold_events(involved.unionByName(refreshed)))
 
 
 def _outcomes(folded: DataFrame, static_refusals: list[DataFrame], decided_rows: list[DataFrame]) -> DataFrame:
@@ -456,8 +457,8 @@ def write_applied(out: NextVersion, applied: Applied) -> None:
     totals of their orders and the report rows of their products and customers.
     """
     product, lines, customer = out.read("product"), out.read("order_line"), out.read("customer")
-    changed_lines = _save(_differing(applied.line_rows, lines, ["order_id", "product_id"], ["quantity", "unit_price"]))
-    changed_products = _save(_differing(applied.product_rows.withColumn("present", F.lit(True)), product, ["product_id"],
+    changed_lines = materialise(_differing(applied.line_rows, lines, ["order_id", "product_id"], ["quantity", "unit_price"]))
+    changed_products = materialise(_differing(applied.product_rows.withColumn("present", F.lit(True)), product, ["product_id"],
                                         ["name", "current_price", "qty_on_hand"]).drop("present"))
     applied = replace(applied, line_rows=changed_lines, product_rows=changed_products)
     total = money.line_total(F.col("unit_price"), F.col("quantity")).alias("line_total")
@@ -466,7 +467,7 @@ def write_applied(out: NextVersion, applied: Applied) -> None:
     touched = touched_orders(applied)
     new_orders = out.change("order", touched, refresh_order_totals(out.read("order").join(touched, "order_id", "left_semi"), new_lines, applied))
     new_products = out.change("product", changed_products.select("product_id"), changed_products)
-    product_keys, customer_keys = map(_save, touched_report_keys(applied, product, new_orders, new_lines))
+    product_keys, customer_keys = map(materialise, touched_report_keys(applied, product, new_orders, new_lines))
     out.change("product_buyers", product_keys.select(F.col("product_id").alias("productID")),
                product_buyer_rows(product_keys, new_products, new_lines, new_orders, customer))
     out.change("customer_purchases", customer_keys.select(F.col("customer_id").alias("ID")),
@@ -498,7 +499,7 @@ def decide_stock_requests(requests: DataFrame, product: DataFrame) -> DataFrame:
     signed = F.when(F.col("kind") == "reserve", -F.col("quantity")).otherwise(F.col("quantity")).cast("long")
     moves = flagged.where(F.col("_open").isNotNull()).select(
         "seq", "product_id", "kind", "quantity", "_open", F.coalesce(signed, F.lit(0)).alias("delta"))
-    walked = _save(inventory.running_stock(moves).withColumn("balance", F.col("_open") + F.col("moved")))
+    walked = materialise(inventory.running_stock(moves).withColumn("balance", F.col("_open") + F.col("moved")))
     short = walked.where(F.col("balance") < 0).select("product_id").distinct()
     free = free.unionByName(walked.join(short, "product_id", "left_anti").select(
         "seq", "product_id", status, F.col("balance").cast("int").alias("balance")))

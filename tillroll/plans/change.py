@@ -205,8 +205,8 @@ def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, streams=STRE
     out = tables.next()
     maintenance.write_applied(out, applied)
     if applied.price_log is not None:
-        out.append("price_log", applied.price_log)
-    outcomes = out.append("change_outcomes", applied.outcomes)
+        out.append("price_log", maintenance.materialise(applied.price_log))
+    outcomes = out.append("change_outcomes", maintenance.materialise(applied.outcomes))
     out.publish()
     return outcomes.select("seq", "source", "status")
 

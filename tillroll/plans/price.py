@@ -49,7 +49,7 @@ def run_pricing(spark: SparkSession, tables_dir: str, output_dir: str, rows_per_
     """
     another_folder(tables_dir, output_dir)
     out = TableVersions(spark, output_dir).next()
-    write = lambda name, rows, key, ordered=False: out.replace(name, rows, key, ordered, rows_per_bucket)
+    write = lambda name, rows, key=None: out.replace(name, rows, key, rows_per_bucket)
     product, customer = (write(n, read_loaded(spark, tables_dir, n), f"{n}_id") for n in ("product", "customer"))
     write("city", read_loaded(spark, tables_dir, "city"), "zip")
     write("product_buyers", read_loaded(spark, tables_dir, "product_buyers"), "productID")
@@ -57,8 +57,8 @@ def run_pricing(spark: SparkSession, tables_dir: str, output_dir: str, rows_per_
                   "order_id")
     orders = write("order", pricing.fill_order_totals(read_loaded(spark, tables_dir, "order"), pricing.order_totals(lines)), "order_id")
     write("customer_purchases", reports.customer_purchases(customer, orders, lines, product), "ID")
-    write("price_log", spark.createDataFrame([], PRICE_LOG), "log_id", ordered=True)
-    write("change_outcomes", spark.createDataFrame([], OUTCOMES), "seq", ordered=True)
+    write("price_log", spark.createDataFrame([], PRICE_LOG))
+    write("change_outcomes", spark.createDataFrame([], OUTCOMES))
     out.publish()
     return orders
 

@@ -3,7 +3,8 @@
 A job that changes some rows rewrites only the buckets that hold them; the next
 manifest takes over the files of all other buckets.  Readers see a version once
 its manifest is complete, so a job that stops half-way leaves nothing behind
-that they would read, and a rerun writes the same version again.
+that they would read, and a rerun writes the same version again.  Folders of
+earlier versions are never removed here, since the current one may share them.
 """
 
 from __future__ import annotations
@@ -32,12 +33,16 @@ class TableVersions:
             self.tables = json.loads(spark.read.text(f"{self.root}/_versions/_version={self.version}").first()[0])
 
     def read(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-        paths = [f"{self.root}/{name}/_version={v}/_bucket={b}" for b, v in table["files"].items()]
+        return self.stored(name, self.tables[name]["files"]).drop("_bucket")
+
+    def stored(self, name: str, files: dict[str, int]) -> DataFrame:
+        """Rows of some buckets of a table, with the bucket's number as ``_bucket``."""
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        paths = [f"{self.root}/{name}/_version={v}/_bucket={b}" for b, v in files.items()]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths).select(schema.names)
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema], F.lit(0).alias("_bucket"))
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+                .select(*schema.names, F.col("_bucket").cast("int").alias("_bucket")))
 
     def next(self, version: int | None = None) -> "NextVersion":
         """Begin a version on top of this one, by default numbered after the latest.
@@ -59,36 +64,36 @@ class NextVersion:
         """The table with the changes made so far."""
         return self.view.read(name)
 
-    def replace(self, name: str, rows: DataFrame, key: str, ordered: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, key: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
         """Write a whole table, in buckets by the hash of ``key``.
 
-        ``ordered`` puts neighbouring values of a whole-number key into one
-        bucket instead, for logs that grow at their end.
+        A table without a key is a log: each version puts its new rows into one bucket of their own.
         """
-        buckets = rows_per_bucket if ordered else max(1, -(-rows.count() // rows_per_bucket))
-        self.view.tables[name] = {"key": key, "ordered": ordered, "buckets": buckets, "schema": rows.schema.jsonValue(), "files": {}}
-        return self._write(name, rows)
+        buckets = max(1, -(-rows.count() // rows_per_bucket)) if key else None
+        self.view.tables[name] = {"key": key, "buckets": buckets, "schema": rows.schema.jsonValue(), "files": {}}
+        return self._write(name, rows.select("*", self._bucket(name)))
 
     def change(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove the rows that match ``keys`` on all its columns and add ``rows``, rewriting only their buckets.
 
-        ``keys`` holds the key of the buckets, and so do ``rows`` on the same buckets or others.
+        ``keys`` holds the key of the buckets.  Both are read twice, so a costly plan is better stored first.
         """
         table = self.view.tables[name]
-        key = table["key"]
-        hit = {r[0] for r in keys.select(key).unionByName(rows.select(key)).select(self._bucket(table)).distinct().collect()}
-        if not hit:
-            return self.read(name)
-        kept = {b: v for b, v in table["files"].items() if int(b) in hit}
-        before = dict(table["files"])
-        table["files"] = kept
-        old = self.read(name).join(keys.distinct(), keys.columns, "left_anti")
-        table["files"] = {b: v for b, v in before.items() if b not in kept}
-        return self._write(name, old.unionByName(rows.select(old.columns)))
+        if table["key"]:
+            found = keys.select(table["key"]).unionByName(rows.select(table["key"])).select(self._bucket(name))
+        else:
+            # The span of the first key column lets the scan skip files by their statistics.
+            first = keys.columns[0]
+            low, high = keys.agg(F.min(first), F.max(first)).first()
+            found = self.view.stored(name, table["files"]).where(F.col(first).between(low, high)).join(
+                keys, keys.columns, "left_semi").select("_bucket")
+        hit = {str(r[0]) for r in found.distinct().collect()}
+        old = self.view.stored(name, {b: v for b, v in table["files"].items() if b in hit}).join(keys.distinct(), keys.columns, "left_anti")
+        return self._write(name, old.unionByName(rows.select("*", self._bucket(name))), hit)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
-        return self.change(name, rows.select(self.view.tables[name]["key"]).limit(0), rows)
+        """Add rows to a log."""
+        return self._write(name, rows.select("*", self._bucket(name)))
 
     def publish(self) -> TableVersions:
         """Make the version complete."""
@@ -96,14 +101,17 @@ class NextVersion:
         text.coalesce(1).write.mode("overwrite").text(f"{self.view.root}/_versions/_version={self.version}")
         return self.view
 
-    @staticmethod
-    def _bucket(table: dict) -> Column:
-        key, n = F.col(table["key"]), F.lit(table["buckets"])
-        return (F.floor(key / n) if table["ordered"] else F.pmod(F.xxhash64(key), n)).cast("long").alias("_bucket")
+    def _bucket(self, name: str) -> Column:
+        table = self.view.tables[name]
+        number = F.pmod(F.xxhash64(table["key"]), F.lit(table["buckets"])) if table["key"] else F.lit(self.version)
+        return number.cast("int").alias("_bucket")
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, rewritten: set[str] = frozenset()) -> DataFrame:
+        """Write the rows of whole buckets in place of those ``rewritten``."""
         table, folder = self.view.tables[name], f"{self.view.root}/{name}/_version={self.version}"
-        rows.select("*", self._bucket(table)).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        rows = rows.repartition("_bucket") if table["key"] else rows
+        rows.write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        table["files"] = {b: v for b, v in table["files"].items() if b not in rewritten}
         table["files"].update({str(b): self.version for b in finished(self.view.spark, folder, "_bucket=", marker="")})
         return self.read(name)
 
