@@ -2,12 +2,17 @@
 
 import os
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.plans.export import run_export
-from tillroll.plans.load import read_loaded, run_load
+from tillroll.plans.load import read_loaded, run_csv_load, run_load
+from tillroll.plans.price import order_line_details
+from tillroll.plans.tables import Loaded
 from tillroll.sources.documents import document_lines, import_documents
+from tillroll.sources.feeds import read_csv_feed
 
 
 def _unique(df, *keys):
@@ -39,28 +44,57 @@ def test_export_round_trip(spark, sf001):
     assert stored.count() == read_loaded(spark, out, "customer").count()
     back = import_documents(spark, os.path.join(out, "documents"))
     assert back.count() == stored.count()
-    lines = document_lines(back).where(F.col("ProductName").isNotNull() | F.col("Quantity").isNotNull())
+    lines = document_lines(back).where("quantity is not null")
     # Orders without a customer belong to no document.
     owned = read_loaded(spark, out, "order").where(F.col("customer_id").isNotNull()).select("order_id")
     expected = read_loaded(spark, out, "order_line").join(owned, "order_id", "left_semi")
-    assert lines.agg(F.sum("Quantity")).first()[0] == expected.agg(F.sum("quantity")).first()[0]
+    assert lines.agg(F.sum("quantity")).first()[0] == expected.agg(F.sum("quantity")).first()[0]
 
 
-def test_csv_feeds_read_like_parquet(spark, odd):
-    from tillroll.sources.feeds import read_csv_feed, read_feed
-
+def test_csv_load_equals_the_parquet_load_value_for_value(spark):
+    """Made-up feeds whose texts hold every character that means something in CSV, and null beside empty text."""
     work = tempfile.mkdtemp(prefix="csv-")
-    for name in ["product_feed", "customer_feed", "order_feed", "order_units"]:
-        df = read_feed(spark, odd, name)
-        path = os.path.join(work, name)
-        df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
-            .option("ignoreTrailingWhiteSpace", False).csv(path)
-        back = read_csv_feed(spark, path, name)
-        assert back.schema == df.schema
-        # CSV has no way to tell an empty text from a missing one; compare with empty text read as missing.
-        want = df.select([F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
-                          for c, t in df.dtypes])
-        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    odd = ['a "quoted", name', "back\\slash\\", "two\nlines", "carriage\r\nreturn", "  spaces  ", "", None, '"', "é ☃ 😀", ",", "null", "\\N", "\\"]
+    rows = {
+        "product_feed": [(i, t, "$1,279.99", i) for i, t in enumerate(odd)],
+        "customer_feed": [(i, t, t, t, "WA", "501", t, t, t, "3/7/1990") for i, t in enumerate(odd)],
+        "order_feed": [(1, 1, date(2024, 1, 2), None), (2, None, None, None), (3, 77, None, None)],
+        "order_units": [(1, 1), (1, 1), (2, None), (9, 3)]}
+    for name, own in rows.items():
+        df = spark.createDataFrame(own, schemas.RAW[name]).coalesce(1)
+        df.write.parquet(f"{work}/{name}.parquet")
+        text = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if isinstance(v, str) else str(v)
+        with open(f"{work}/{name}.csv", "w", newline="") as file:
+            file.write("".join(",".join(map(text, row)) + "\n" for row in [tuple(f"field {i}" for i in range(len(df.columns))), *own]))
+    report = {r.table_name: tuple(r)[1:] for r in run_csv_load(spark, work, f"{work}/from-csv").collect()}
+    want = {r.table_name: (r.rows, r.rejects) for r in run_load(spark, work, f"{work}/from-parquet").collect()}
+    assert {k: v[1:] for k, v in report.items()} == want
+    assert {k: v[0] for k, v in report.items()} == {"product": 13, "customer": 13, "city": None, "order": 3, "order_line": 4}
+    for name in ["product", "customer", "city", "order", "order_line", "rejects"]:
+        read = lambda source: sorted(map(repr, read_loaded(spark, f"{work}/{source}", name).collect()))
+        assert read("from-csv") == read("from-parquet"), name
+
+
+def test_csv_orders_without_dates(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "order_feed.csv")
+    with open(path, "w") as file:
+        file.write('id,customer\n1,5\n2,\n')
+    assert [tuple(r) for r in read_csv_feed(spark, path, "order_feed").collect()] == [(1, 5, None, None), (2, None, None, None)]
+
+
+def test_both_document_layouts_give_the_same_lines(spark, sf001):
+    out = tempfile.mkdtemp(prefix="import-")
+    run_load(spark, sf001, out)
+    rows = []
+    for per_customer in (False, True):
+        run_export(spark, out, f"{out}/{per_customer}", per_customer)
+        rows.append(sorted(map(repr, document_lines(import_documents(spark, f"{out}/{per_customer}/documents")).collect())))
+    assert rows[0] == rows[1]
+    lines = document_lines(import_documents(spark, f"{out}/False/documents")).where("quantity is not null")
+    owned = Loaded(spark, sf001).order.where("customer_id is not null").select(F.col("order_id").alias("orderID"))
+    want = order_line_details(spark, sf001).join(owned, "orderID", "left_semi").select("orderID", "productname", "quantity", "unitPrice")
+    assert sorted(map(tuple, lines.select("order_id", "product_name", "quantity", "unit_price").collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr)
 
 
 def test_chosen_documents_equal_full_ones(spark, sf001):

@@ -33,6 +33,8 @@ CASES = {
     "customer_spend": (sales.customer_spend, sales.CUSTOMER_SPEND_SQL),
     "monthly_sales": (sales.monthly_sales, sales.MONTHLY_SALES_SQL),
     "sales_by_state": (sales.sales_by_state, sales.SALES_BY_STATE_SQL),
+    "customer_retention": (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
+    "stock_shortfall": (change.stock_shortfall, change.STOCK_SHORTFALL_SQL),
     "orders_without_lines": (sales.orders_without_lines, sales.ORDERS_WITHOUT_LINES_SQL),
     "unsold_products": (sales.unsold_products, sales.UNSOLD_PRODUCTS_SQL),
     "product_buyer_counts": (sales.product_buyer_counts, sales.PRODUCT_BUYER_COUNTS_SQL),

@@ -1,14 +1,18 @@
-"""Jobs over stored tables: loading CSV, searching sorted copies, the quarantine, and stock decided by running sums."""
+"""Jobs over stored tables: searching sorted copies, the quarantine, and stock decided by running sums."""
 
+import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import maintenance
 from tillroll.plans import change, report
+from tillroll.operators.inventory import NotEnoughQuantity
 from tillroll.plans.load import read_loaded, run_load
+from tillroll.plans.tables import Loaded
 from tillroll.sources.feeds import read_feed
 
 
@@ -16,18 +20,6 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_loading_csv_equals_loading_parquet(spark, sf001):
-    feeds, from_csv, from_parquet = (tempfile.mkdtemp(prefix="feeds-") for _ in range(3))
-    for name in ["product_feed", "customer_feed", "order_feed", "order_units"]:
-        read_feed(spark, sf001, name).write.option("header", True).option("escape", '"').option(
-            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{feeds}/{name}.csv")
-    run_load(spark, feeds, from_csv, csv=True)
-    run_load(spark, sf001, from_parquet)
-    for name in ["product", "order", "order_line"]:
-        assert _rows(read_loaded(spark, from_csv, name)) == _rows(read_loaded(spark, from_parquet, name))
-    assert read_loaded(spark, from_csv, "customer").count() == read_loaded(spark, from_parquet, "customer").count()
-
-
 def test_stored_searches_and_quarantine(spark, sf001):
     out = tempfile.mkdtemp(prefix="stored-")
     run_load(spark, sf001, out)
@@ -76,3 +68,23 @@ def test_stock_job_stores_the_stock_after_the_last_request(spark, sf001):
     final = {r.product_id: r.qty_on_hand for r in read_loaded(spark, out, "product_stock").collect()}
     assert {k: final[k] for k in opening} == {k: last.get(k, q) for k, q in opening.items()}
     assert all(v is None or v >= 0 for v in final.values())
+
+
+def test_stock_movements_chain_from_the_loaded_to_the_final_stock(spark, sf001):
+    stock = {r.product_id: r.qty_on_hand for r in Loaded(spark, sf001).product.collect()}
+    rows = change.stock_ledger(spark, sf001).orderBy("seq").collect()
+    for r in rows:
+        before = stock.get(r.product_id)
+        assert r.balance != before and r.delta == (None if None in (before, r.balance) else r.balance - before)
+        stock[r.product_id] = r.balance
+    final = {r.product_id: r.qty_on_hand for r in change.product_stock_after_changes(spark, sf001).collect()}
+    assert {k: stock.get(k) for k in final} == final and {r.source for r in rows} == set(change.STREAMS)
+
+
+def test_a_strict_batch_needs_the_greatest_shortfall_and_else_writes_nothing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="strict-")
+    lacking = change.stock_shortfall(spark, sf001).agg(F.max("shortfall")).first()[0]
+    with pytest.raises(NotEnoughQuantity):
+        change.run_strict_batch(spark, sf001, out, lacking - 1)
+    assert not os.listdir(out)
+    assert change.run_strict_batch(spark, sf001, out, lacking).count() == Loaded(spark, sf001).product.count()

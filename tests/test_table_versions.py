@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans.change import STREAMS, median_seq, run_apply
-from tillroll.plans.export import run_export
+from tillroll.plans.export import daily_store_run, export_customer_documents, run_export
 from tillroll.plans.price import prepare_priced
 from tillroll.plans.tables import Loaded
 from tillroll.sources.versions import TableVersions
@@ -36,6 +36,13 @@ def _part(spark, folder, condition):
     return part
 
 
+def test_daily_runs_export_the_same_documents_wherever_they_are_split(spark, sf001, priced):
+    docs = lambda df: {r.customer_id: r.document for r in df.collect()}
+    split = docs(daily_store_run(spark, sf001))
+    assert split == docs(run_export(spark, priced, os.path.join(priced, "export")))  # version 1 had all changes at once
+    assert split != docs(export_customer_documents(spark, sf001)) and len(split) == Loaded(spark, sf001).customer.count()
+
+
 def test_two_half_runs_equal_one_and_a_rerun_changes_nothing(spark, sf001, priced):
     want, middle = _contents(spark, priced, 1), median_seq(Loaded(spark, sf001))
     run_apply(spark, priced, _part(spark, sf001, F.col("seq") <= middle), version=0)
@@ -61,15 +68,6 @@ def test_one_changed_line_rewrites_few_buckets(spark, sf001, priced):
     assert len(before.tables["order_line"]["files"]) > 20
 
 
-def test_export_holds_the_changes(spark, sf001, priced):
-    fresh = prepare_priced(spark, sf001)
-    docs = lambda name: {r.customer_id: r.document for r in run_export(spark, fresh, os.path.join(fresh, name)).collect()}
-    before = docs("export-before")
-    run_apply(spark, fresh, sf001)
-    after = docs("export-after")
-    assert before.keys() == after.keys() and before != after
-
-
 @pytest.mark.parametrize("op", ["insert", "update", "delete"])
 def test_one_kind_of_line_change_keeps_totals_and_stock(spark, sf001, priced, op):
     run_apply(spark, priced, sf001, streams=("line_changes",), line_ops=(op,), version=0)

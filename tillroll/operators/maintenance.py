@@ -221,6 +221,7 @@ class Applied:
     product_rows: DataFrame      # closing rows of every product an event touched
     line_rows: DataFrame         # touched lines: order_id, product_id, quantity, unit_price, present
     price_log: DataFrame | None  # price change log of the product changes
+    balances: DataFrame | None = None  # seq, product_id, source, balance: stock after each event of a product that carries stock
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -320,7 +321,9 @@ def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, o
                  .select("order_id", "product_id", "quantity", as_price(F.col("unit_cents")).alias("unit_price"),
                          "present"))
     log = price_change_log(changes.product_changes) if changes.product_changes is not None else None
-    return Applied(outcomes, product_rows, line_rows, log)
+    balances = folded.where((F.col("rec") == "outcome") & (F.col("lane") == F.lit(WHOLE))).select(
+        "seq", "product_id", _source_of(F.col("etype")).alias("source"), "balance")
+    return Applied(outcomes, product_rows, line_rows, log, balances)
 
 
 def _source_of(etype: F.Column) -> F.Column:
@@ -373,6 +376,20 @@ def _outcomes(folded: DataFrame, static_refusals: list[DataFrame], decided_rows:
                           F.when(~F.col("ok"), F.col("reason")).alias("reason"))
 
 
+def stock_movements(applied: Applied, product: DataFrame, times: DataFrame) -> DataFrame:
+    """Every change that altered a product's stock, with the balance it left; ``times`` holds each change's ``seq`` and ``ts``.
+
+    The balance before a row is that of the product's row before it, for the
+    first one the loaded stock.  Products whose stock stays null have no rows.
+    """
+    known = F.struct("balance")
+    walked = prior_value(applied.balances, ["product_id"], "seq", known, "_prior", "last")
+    loaded = product.select("product_id", F.struct(F.col("qty_on_hand").alias("balance")).alias("_loaded"))
+    before = F.coalesce("_prior", "_loaded")["balance"]
+    moved = walked.join(loaded, "product_id", "left").where(~F.col("balance").eqNullSafe(before))
+    return moved.join(times.distinct(), "seq").select("seq", "product_id", "source", "ts", (F.col("balance") - before).alias("delta"), "balance")
+
+
 # -- merging the changed rows into the tables ---------------------------------------------------
 
 def final_lines(lines: DataFrame, applied: Applied) -> DataFrame:

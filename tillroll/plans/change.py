@@ -10,6 +10,7 @@ from tillroll.operators.maintenance import Applied, ChangeSet
 from tillroll.plans.load import read_loaded, write_table
 from tillroll.plans.price import prepare_priced
 from tillroll.plans.tables import Loaded, with_loaded
+from tillroll.sources import workspace
 from tillroll.sources.versions import TableVersions
 
 STREAMS = (changes.PRODUCT_CHANGES, changes.LINE_CHANGES, changes.STOCK_REQUESTS)
@@ -109,9 +110,19 @@ def run_stock_decisions(spark: SparkSession, input_dir: str, output_dir: str) ->
     return decisions
 
 
+def run_strict_batch(spark: SparkSession, input_dir: str, output_dir: str, headroom: int = 0) -> DataFrame:
+    """Apply all stock requests and store the final stock as ``product_stock``, or fail and write nothing."""
+    t = Loaded(spark, input_dir)
+    return write_table(inventory.reserve_stock_strict(t.product, t.raw("stock_requests"), headroom), output_dir, "product_stock")
+
+
 def reserve_stock_strict(spark: SparkSession, folder: str, headroom: int = 0) -> DataFrame:
+    return run_strict_batch(spark, folder, workspace.new_folder(spark, "strict"), headroom)
+
+
+def stock_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
-    return inventory.reserve_stock_strict(t.product, t.raw("stock_requests"), headroom)
+    return inventory.stock_shortfall(t.product, t.raw("stock_requests"))
 
 
 def restock(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +157,13 @@ def product_stock_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.final_products(product, applied)
 
 
+def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    t = Loaded(spark, folder)
+    applied, product, _, _ = _apply(t, _changes(t, *STREAMS))
+    seqs = [t.raw(n).select("seq", "ts") for n in STREAMS]
+    return maintenance.stock_movements(applied, product, seqs[0].unionByName(seqs[1]).unionByName(seqs[2]))
+
+
 def median_seq(t: Loaded):
     """The lower middle of the distinct seq values of the three change streams.
 
@@ -184,20 +202,23 @@ def order_lines_as_of(spark: SparkSession, folder: str, as_of_seq=None) -> DataF
 
 
 def run_apply(spark: SparkSession, tables_dir: str, input_dir: str, streams=STREAMS, line_ops: tuple[str, ...] | None = None,
-              version: int | None = None) -> DataFrame:
+              up_to: int | None = None, version: int | None = None) -> DataFrame:
     """Apply the change streams of ``input_dir`` to the priced tables of ``tables_dir``, as their next version.
 
     Rewrites the buckets that hold changed lines, orders and products and the
     report rows of the keys touched, and adds to the price log and to the
     outcomes, which give a reason for every refused change.  A change whose seq
     has an outcome already is skipped, so a run that stopped is simply started
-    again.  ``line_ops`` limits the order-line changes to these operations;
-    ``version`` starts from an earlier version of the tables.  Returns the
-    outcomes of all changes applied so far.
+    again.  ``line_ops`` limits the order-line changes to these operations and
+    ``up_to`` all changes to those up to a seq; ``version`` starts from an
+    earlier version of the tables.  Returns the outcomes of all changes applied
+    so far.
     """
     tables, t = TableVersions(spark, tables_dir, version), Loaded(spark, input_dir)
     decided = tables.read("change_outcomes").select("seq")
     fresh = {n: t.raw(n).join(decided, "seq", "left_anti") for n in streams}
+    if up_to is not None:
+        fresh = {n: changed.where(F.col("seq") <= F.lit(up_to)) for n, changed in fresh.items()}
     if line_ops is not None:
         fresh["line_changes"] = fresh["line_changes"].where(F.col("op").isin(*line_ops))
     applied = maintenance.apply_change_set(ChangeSet(**fresh), tables.read("product"), tables.read("order_line").drop("line_total"),
@@ -318,6 +339,16 @@ p AS (SELECT *, max(ts) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBO
 SELECT source, seq, ts, prior_ts,
        CAST(floor((epoch_us(prior_ts) - epoch_us(ts)) / 1000000) AS BIGINT) AS lateness_seconds
 FROM p WHERE prior_ts IS NOT NULL AND epoch_us(prior_ts) - epoch_us(ts) > CAST(3600 AS BIGINT) * 1000000"""
+STOCK_SHORTFALL_SQL = with_loaded("""
+, moves AS (SELECT DISTINCT seq, product_id, CASE kind WHEN 'reserve' THEN -quantity ELSE quantity END AS delta
+            FROM stock_requests WHERE quantity IS NOT NULL AND kind IN ('reserve', 'return')),
+walk AS (SELECT product_id, CAST(NULL AS BIGINT) AS seq, CAST(qty_on_hand AS BIGINT) AS balance FROM product_t
+         UNION ALL
+         SELECT m.product_id, m.seq, p.qty_on_hand + sum(m.delta) OVER (PARTITION BY m.product_id ORDER BY m.seq)
+         FROM moves m JOIN product_t p USING (product_id))
+SELECT product_id, CAST(-min(balance) AS BIGINT) AS shortfall,
+       CASE WHEN bool_or(seq IS NULL) THEN NULL ELSE min(seq) END AS first_short_seq
+FROM walk WHERE balance < 0 GROUP BY product_id""")
 RESTOCK_SQL = with_loaded("""
 , back AS (SELECT product_id, sum(quantity) AS q FROM (SELECT DISTINCT ON (seq) * FROM stock_requests)
            WHERE kind = 'return' AND quantity IS NOT NULL GROUP BY product_id)

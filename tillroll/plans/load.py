@@ -117,6 +117,15 @@ def run_load(spark: SparkSession, input_dir: str, output_dir: str, csv: bool = F
                     F.coalesce(F.col("rejects"), F.lit(0)).cast("long").alias("rejects")))
 
 
+def run_csv_load(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load the four feeds from CSV files; also returns how many records each table's file had, null for city."""
+    raw, loaded = Loaded(spark, input_dir, csv=True), run_load(spark, input_dir, output_dir, csv=True)
+    feeds = {"product": "product_feed", "customer": "customer_feed", "order": "order_feed", "order_line": "order_units"}
+    records = quality.union_all([raw.raw(feed).agg(F.count("*").alias("records")).select(F.lit(table).alias("table_name"), "records")
+                                 for table, feed in feeds.items()])
+    return loaded.join(records, "table_name", "left").select("table_name", "records", "rows", "rejects")
+
+
 def load_store_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole load into a fresh folder below the shared work directory."""
     return run_load(spark, folder, workspace.new_folder(spark, "load"))

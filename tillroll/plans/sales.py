@@ -32,6 +32,10 @@ def sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_by_state(t.priced_orders, reports.customer_addresses(t.customer, t.city))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.customer_retention(Loaded(spark, folder).order)
+
+
 def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
     return sales.orders_without_lines(t.order, t.order_line)
@@ -110,3 +114,10 @@ BASKET_SIZE_DISTRIBUTION_SQL = with_loaded("""
 , b AS (SELECT o.order_id, CAST(count(l.product_id) AS INTEGER) AS lines, coalesce(sum(l.quantity), 0) AS units
         FROM order_t o LEFT JOIN line_t l USING (order_id) GROUP BY o.order_id)
 SELECT lines, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units FROM b GROUP BY lines""")
+CUSTOMER_RETENTION_SQL = with_loaded("""
+, months AS (SELECT DISTINCT customer_id, date_trunc('month', date_placed) AS month FROM order_t
+             WHERE customer_id IS NOT NULL AND date_placed IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
+       (SELECT count(*) FROM cohorts c WHERE c.cohort = k.cohort) AS cohort_size, count(*) AS customers
+FROM months JOIN cohorts k USING (customer_id) GROUP BY cohort, month""")

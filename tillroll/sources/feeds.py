@@ -25,22 +25,22 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str, null_value: str | None = None,
-                  escape: str = '"') -> DataFrame:
-    """Read a headed, comma-separated feed whose columns bind by position.
+NO_VALUE = "\x00null"  # stands for a field without any text while a file is parsed
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read comma-separated files with a header record, whose fields bind by position.
+
+    Text in double quotes may hold commas, doubled quotes, backslashes, outer
+    spaces and line breaks; an empty field is null and ``""`` is empty text.
+    Missing fields at the end of a record are null.  Since a line break can
+    belong to a value, a file is read by one task: send large feeds as several files.
 
     Every field is read as text first and then cast, so a bad value becomes a
     null that later cleaning steps can reject instead of failing the read.
     """
     schema = schemas.RAW[name]
-    text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
-    reader = spark.read.schema(text_schema).option("header", True).option("escape", escape)
-    reader = reader.option("enforceSchema", True).option("mode", "PERMISSIVE")
-    # Keep blanks around values: cleaning rules decide what outer white space means.
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    df = reader.csv(path)
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name)
-                      if f.dataType.simpleString() != "string" else F.col(f.name)
-                      for f in schema.fields])
+    df = spark.read.schema(", ".join(f"`{f.name}` STRING" for f in schema.fields)).csv(
+        path, header=True, enforceSchema=True, mode="PERMISSIVE", multiLine=True, lineSep="\n", escape='"', nullValue=NO_VALUE,
+        emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -32,15 +32,6 @@ def shared_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the shared folder for ``DataFrame.checkpoint`` and return it."""
-    folder = shared_root(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the shared root for one run of a job."""
     return f"{shared_root(spark)}/tillroll/{label}-{uuid.uuid4().hex[:12]}"
