@@ -10,6 +10,7 @@ windows overlap, each character takes its tag from the one it is deeper in.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,12 +45,12 @@ def passes_luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """From each at sign outwards, which takes one pass however long a run of letters is."""
-    free = 0
+    """From each at sign outwards, no further than its local part and domain reach, so that long texts take linear time."""
+    free, back = 0, text[::-1] if "@" in text else ""
     at = text.find("@")
     while at >= 0:
         if found := _DOMAIN.match(text, at):
-            start = at - _LOCAL.match(text[free:at][::-1]).end()
+            start = len(text) - _LOCAL.match(back, len(text) - at, len(text) - free).end()
             if start < at:
                 yield start, found.end()
                 free = found.end()
@@ -97,6 +98,16 @@ def _without_country_code(text: str, tags: list[int]) -> tuple[str, list[int]]:
     return text, tags
 
 
+def _before_other_digits(text: str, tags: list[int]) -> tuple[str, list[int]]:
+    """A training window with further digits after its first phone number, with which the patterns miss it."""
+    begin, inside = 1 + 2 * KINDS.index("phone"), 2 + 2 * KINDS.index("phone")
+    end = tags.index(begin) + 1
+    while end < len(tags) and tags[end] == inside:
+        end += 1
+    more = " " + "".join(str(zlib.crc32(f"{text}{i}".encode()) % 10) for i in range(4 + zlib.crc32(text.encode()) % 14))
+    return (text[:end] + more + text[end:])[:WINDOW], (tags[:end] + [0] * len(more) + tags[end:])[:WINDOW]
+
+
 def fit_tagger(docs: DataFrame) -> Tagger | None:
     """Train on at most ``TRAINING_WINDOWS`` distinct windows of the corpus, chosen by hash; None if it has none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,17 +128,21 @@ def fit_tagger(docs: DataFrame) -> Tagger | None:
     if not rows:
         return None
     texts = [(r["window"], list(r["tags"])) for r in rows]
-    texts += [_without_country_code(*x) for x in texts if 1 + 2 * KINDS.index("phone") in x[1]]
+    phones = [x for x in texts if 1 + 2 * KINDS.index("phone") in x[1]]
+    texts += [_without_country_code(*x) for x in phones] + [_before_other_digits(*x) for x in phones]
     tags = np.zeros((len(texts), WINDOW), np.int64)
     for row, (_, own) in zip(tags, texts):
         row[:len(own)] = own
     return train(char_classes([t for t, _ in texts], WINDOW), tags, 1 + 2 * len(KINDS), EPOCHS)
 
 
-def _plausible(kind: str, text: str) -> bool:
-    digits = len(_digits(text))
+def _plausible(whole: str, kind: str, start: int, end: int) -> bool:
+    """Whether a span has its kind's form and doesn't begin or end within a number."""
+    text, digits = whole[start:end], len(_digits(whole[start:end]))
+    if any(pair.isdigit() and len(pair) == 2 for pair in (whole[max(0, start - 1):start + 1], whole[end - 1:end + 1])):
+        return False
     return {"email": "@" in text.strip("@"), "ip": text.count(".") == 3 and 4 <= digits <= 12,
-            "card": 16 <= digits <= 19, "phone": 9 <= digits <= 15}[kind] and text == text.strip()
+            "card": 16 <= digits <= 19 and passes_luhn(_digits(text)), "phone": 9 <= digits <= 15}[kind] and text == text.strip()
 
 
 def _read_spans(tags: np.ndarray, first: int) -> Iterator[tuple[str, int, int]]:
@@ -167,7 +182,7 @@ def tagged_spans(texts: list[str], model: Tagger) -> list[list[tuple[str, int, i
                 run.append(tags)
             last = at
     close()
-    return [[s for s in spans if _plausible(s[0], text[s[1]:s[2]])] for text, spans in zip(texts, found)]
+    return [[s for s in spans if _plausible(text, *s)] for text, spans in zip(texts, found)]
 
 
 def find_spans(texts: list[str], model: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:

@@ -63,6 +63,10 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     places.append(at)
                     kept.append(runs[a + at])
                     around.append(_around(runs[a:b - GRAM + 1], at))
+                    # A run that the document has twice counts as one with mixed surroundings: neighbours
+                    # of one document can fill the border of a partition, and hide those of another.
+                    _, which, often = np.unique(kept[-1], return_inverse=True, return_counts=True)
+                    around[-1] = np.where(often[which] > 1, at.astype(around[-1].dtype), around[-1])
             if kept:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(owners), pa.int64()),
