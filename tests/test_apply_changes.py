@@ -60,12 +60,14 @@ def test_key_refresh_equals_full_rebuild(spark, odd):
     pkeys, ckeys = maintenance.touched_report_keys(applied, t.product, orders, lines)
 
     stored_buyers = reports.product_buyers(t.product, t.order_line, t.order, t.customer)
-    refreshed = maintenance.refresh_product_buyers(stored_buyers, pkeys, products, lines, orders, t.customer)
+    refreshed = stored_buyers.join(pkeys.withColumnRenamed("product_id", "productID"), "productID", "left_anti").unionByName(
+        maintenance.product_buyer_rows(pkeys, products, lines, orders, t.customer))
     rebuilt = reports.product_buyers(products, lines, orders, t.customer)
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, rebuilt.collect()))
 
     stored_purchases = reports.customer_purchases(t.customer, t.order, t.order_line, t.product)
-    refreshed = maintenance.refresh_customer_purchases(stored_purchases, ckeys, t.customer, orders, lines, products)
+    refreshed = stored_purchases.join(ckeys.withColumnRenamed("customer_id", "ID"), "ID", "left_anti").unionByName(
+        maintenance.customer_purchase_rows(ckeys, t.customer, orders, lines, products))
     rebuilt = reports.customer_purchases(t.customer, orders, lines, products)
     assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
 
