@@ -32,19 +32,19 @@ def phone():
     return lambda: f"+{draw.choice([1, 44, 49])} ({draw.randint(200, 999)}) {draw.randint(200, 999)}-{draw.randint(1000, 9999)}"
 
 
-def test_tagger_finds_phone_numbers_before_other_digits(spark, phone):
+def test_tagger_finds_phone_numbers_before_other_digits(spark, phone, data_root):
+    """Trained on a corpus of ten thousand documents, it finds numbers that the patterns miss for the digits after them."""
     draw = random.Random(9)
-    ip = lambda: ".".join(str(draw.randint(1, 255)) for _ in range(4))
-    texts = [f"{_prose(draw, 6)} {draw.choice([phone(), phone(), ip(), str(draw.randint(1, 10**12)), 'a.b@c.org'])} {_prose(draw, 6)}" for _ in range(1800)]
-    model = personal_data.fit_tagger(spark.createDataFrame([(t,) for t in texts], "text string"))
-    found = wrong = 0
+    model = personal_data.fit_tagger(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+    exact, astray = 0, []
     for _ in range(100):
         before, number, after = _prose(draw, 4) + " ", phone(), f" {draw.randint(10**6, 10**11)} {_prose(draw, 3)}"
-        spans = [s[:3] for s in personal_data.find_spans([before + number + after], model)[0]]
-        want = ("phone", len(before), len(before) + len(number))
-        assert want not in personal_data.pattern_spans(before + number + after)
-        found, wrong = found + (want in spans), wrong + len([s for s in spans if s != want])
-    assert found >= 90 and wrong <= 2
+        text, start, end = before + number + after, len(before), len(before) + len(number)
+        assert ("phone", start, end) not in personal_data.pattern_spans(text)
+        spans = [s[:3] for s in personal_data.find_spans([text], model)[0]]
+        exact += ("phone", start, end) in spans
+        astray += [text[a:b] for _, a, b in spans if b <= start or end <= a]
+    assert exact >= 90 and astray == []
 
 
 def test_texts_full_of_at_signs_take_linear_time():
