@@ -229,6 +229,7 @@ def test_strict_batch_starts_at_the_opening_stock(spark):
 
     product = spark.createDataFrame([(1, -3), (2, 5)], "product_id long, qty_on_hand int")
     requests = lambda p: spark.createDataFrame([(1, p, "return", 4)], "seq long, product_id long, kind string, quantity int")
-    with pytest.raises(NotEnoughQuantity):
-        reserve_stock_strict(product, requests(1))
-    assert {tuple(r) for r in reserve_stock_strict(product, requests(2)).collect()} == {(1, -3), (2, 9)}
+    for asked in (1, 2):  # product 1 is below zero from the start, whether it has a request or not
+        with pytest.raises(NotEnoughQuantity):
+            reserve_stock_strict(product, requests(asked), headroom=2)
+    assert {tuple(r) for r in reserve_stock_strict(product, requests(2), headroom=3).collect()} == {(1, 0), (2, 12)}
