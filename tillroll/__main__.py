@@ -8,6 +8,9 @@
     python -m tillroll export  --tables PRICED --output OUT [--per-customer]
     python -m tillroll summary --input FEEDS --output OUT [--without-totals]
     python -m tillroll stock   --input FEEDS --output OUT
+    python -m tillroll allocate --tables TABLES --output OUT
+    python -m tillroll history --input FEEDS --tables TABLES --output OUT
+    python -m tillroll erase   --tables TABLES --output OUT
 
 Run under spark-submit on a cluster (ship the package with --py-files); the
 jobs write their intermediate tables below spark.checkpoint.dir.
@@ -23,7 +26,8 @@ from tillroll.session import build_session
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["load", "reports", "price", "validate", "apply", "export", "summary", "stock"])
+    parser.add_argument("job", choices=["load", "reports", "price", "validate", "apply", "export", "summary", "stock",
+                                        "allocate", "history", "erase"])
     parser.add_argument("--input", help="folder of the raw feeds and change tables")
     parser.add_argument("--tables", help="folder of the loaded tables")
     parser.add_argument("--output", help="output folder")
@@ -34,7 +38,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    from tillroll.plans import change, export, load, price, report
+    from tillroll.plans import change, export, fulfil, load, price, privacy, report, sales
 
     if args.job == "load":
         result = load.run_load(spark, args.input, args.tables, args.csv)
@@ -50,9 +54,15 @@ def main(argv=None) -> None:
         result = export.run_export(spark, args.tables, args.output, args.per_customer)
     elif args.job == "summary":
         result = export.run_summary_export(spark, args.input, args.output, not args.without_totals)
-    else:
+    elif args.job == "stock":
         result = change.run_stock_decisions(spark, args.input, args.output)
-    summary = result.groupBy().count() if args.job in ("export", "summary", "stock", "apply", "price", "validate") else result
+    elif args.job == "allocate":
+        result = fulfil.run_allocation(spark, args.tables, args.output)
+    elif args.job == "history":
+        result = sales.run_sales_history(spark, args.tables, args.input, args.output)
+    else:
+        result = privacy.run_erasure(spark, args.tables, args.output)
+    summary = result if args.job in ("load", "reports") else result.groupBy().count()
     summary.show(truncate=False)
 
 

@@ -65,3 +65,17 @@ def prior_value(df: DataFrame, keys: list[str], order_col: str, value: Column, o
         raise ValueError(f"unknown scan {how!r}")
     joined = d.join(carry, [*keys, "_range"], "left")
     return joined.withColumn(out_col, combine).drop("_v", "_in", "_carry", "_range")
+
+
+def prior_sums(df: DataFrame, keys: list[str], order_col: str, values: dict[str, Column], ranges: int | None = None) -> DataFrame:
+    """Add a column per entry of ``values``: its sum over rows of the same keys with a smaller ``order_col``, 0 if none.
+
+    No two rows of the same keys may share an ``order_col``.
+    """
+    d = with_ranges(df.select("*", *[value.alias(f"_v_{name}") for name, value in values.items()]), order_col, ranges)
+    inside = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    totals = d.groupBy(*keys, "_range").agg(*[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in values])
+    carry = totals.select(*keys, "_range", *[F.sum(f"_s_{name}").over(_over_ranges(keys)).alias(f"_c_{name}") for name in values])
+    within = d.select(*df.columns, "_range", *[F.sum(f"_v_{name}").over(inside).alias(f"_i_{name}") for name in values])
+    return within.join(carry, [*keys, "_range"]).select(*df.columns, *[
+        (F.coalesce(f"_i_{name}", F.lit(0)) + F.coalesce(f"_c_{name}", F.lit(0))).alias(name) for name in values])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import recommend, reports, sales
+from tillroll.operators import forecast, history, recommend, reports, sales
+from tillroll.plans.load import read_loaded, run_load, write_table
 from tillroll.plans.tables import Loaded, with_loaded
+from tillroll.sources import workspace
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +78,30 @@ def recommend_products(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return recommend.recommend_products(t.order_line, t.order, k)
 
 
+def price_change_effect(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    t = Loaded(spark, folder)
+    return history.price_change_effect(t.raw("product_changes"), t.order_line, t.order, days)
+
+
+def forecast_demand(spark: SparkSession, folder: str, month: date | None = None) -> DataFrame:
+    t = Loaded(spark, folder)
+    return forecast.forecast_demand(t.product, t.order_line, t.order, month)
+
+
+def run_sales_history(spark: SparkSession, tables_dir: str, input_dir: str, output_dir: str) -> DataFrame:
+    """Write ``sales_history`` from the loaded tables and the product changes of ``input_dir``; a rerun replaces it."""
+    product, customer, city, orders, lines = (read_loaded(spark, tables_dir, name)
+                                              for name in ("product", "customer", "city", "order", "order_line"))
+    return write_table(history.sales_history(lines, orders, product, reports.customer_addresses(customer, city),
+                                             Loaded(spark, input_dir).raw("product_changes")), output_dir, "sales_history")
+
+
+def build_sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    out = workspace.new_folder(spark, "history")
+    run_load(spark, folder, f"{out}/loaded")
+    return run_sales_history(spark, f"{out}/loaded", folder, out)
+
+
 # DuckDB SQL stating what each sales query returns, over the raw feeds.
 PRODUCT_REVENUE_SQL = with_loaded("""
 SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS orders,
@@ -121,3 +149,23 @@ cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY custom
 SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
        (SELECT count(*) FROM cohorts c WHERE c.cohort = k.cohort) AS cohort_size, count(*) AS customers
 FROM months JOIN cohorts k USING (customer_id) GROUP BY cohort, month""")
+SALES_HISTORY_SQL = with_loaded("""
+, sold AS (SELECT l.order_id, l.product_id, o.date_placed, o.customer_id, l.quantity FROM line_t l JOIN order_t o USING (order_id)),
+versions AS (SELECT s.order_id, s.product_id, arg_max(c.after, c.seq) AS version
+             FROM sold s JOIN product_changes c ON c.after.product_id = s.product_id
+              AND CAST(c.ts AT TIME ZONE 'UTC' AS TIMESTAMP) < s.date_placed + INTERVAL 1 DAY GROUP BY ALL),
+priced AS (SELECT s.*, t.state, CASE WHEN v.order_id IS NULL THEN p.name ELSE v.version.name END AS product_name,
+                  CASE WHEN v.order_id IS NULL THEN p.current_price ELSE v.version.current_price END AS unit_price
+           FROM sold s JOIN product_t p USING (product_id) LEFT JOIN versions v USING (order_id, product_id)
+           LEFT JOIN customer_t c ON c.customer_id = s.customer_id LEFT JOIN city_t t ON t.zip = c.zip)
+SELECT order_id, product_id, date_placed, customer_id, state, product_name, quantity, unit_price,
+       CAST(unit_price * quantity AS DECIMAL(18,2)) AS revenue FROM priced""")
+PRICE_CHANGE_EFFECT_SQL = with_loaded("""
+, changes AS (SELECT DISTINCT seq AS log_id, after.product_id AS product_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS change_day,
+                     before.current_price AS old_price, after.current_price AS new_price FROM product_changes
+              WHERE op = 'update' AND before.current_price <> after.current_price),
+sold AS (SELECT l.product_id, o.date_placed AS day, sum(l.quantity) AS units FROM line_t l JOIN order_t o USING (order_id) GROUP BY ALL)
+SELECT log_id, c.product_id, change_day, old_price, new_price,
+       CAST(coalesce(sum(units) FILTER (day < change_day), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(units) FILTER (day > change_day), 0) AS BIGINT) AS units_after
+FROM changes c LEFT JOIN sold s ON s.product_id = c.product_id AND abs(day - change_day) <= 28 GROUP BY ALL""")
