@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import stored, whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_RANGE = 2000  # about as many documents of one source are sorted together
@@ -59,18 +59,18 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     """Say how many words of each document a mix of sources takes.
 
     Returns ``docs`` with ``size``, ``source_size``, ``target`` and ``taken``
-    (all of them replaced if present).  ``taken`` above ``size`` means that the
+    (all of them replaced if present, in any case).  Other columns are kept as they are, whatever their names.  ``taken`` above ``size`` means that the
     document is repeated, one below that only its leading words are wanted.
     Documents without a source form a source of their own, the last one; empty
     texts have size 0 and take 0.  Reruns agree; rows that are equal in id and
     size are interchangeable.  An empty table stays empty.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    own = whole_row(docs, "size", "source_size", "target", "taken")
     # Sizes and weights may be costly to tell from a text and are needed three times.
-    sized = stored(docs.select(*own, size.alias("size"), F.greatest(quality, F.lit(1e-6)).alias("_weight")), "sized")
+    sized = stored(docs.select(own, "doc_id", "source", size.alias("size"), F.greatest(quality, F.lit(1e-6)).alias("_weight")), "sized")
     ranges = max(1, sized.count() // ROWS_PER_RANGE)
     uniform = (F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    sized = sized.select(*own, "size", (-F.log(uniform) / F.col("_weight")).alias("_key"),
+    sized = sized.select("row", "doc_id", "source", "size", (-F.log(uniform) / F.col("_weight")).alias("_key"),
                          F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")).alias("_source"))
     sized = sized.withColumn("_range", F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * F.lit(ranges)))
 
@@ -88,4 +88,4 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rest = F.round("target").cast("long") - epochs * F.col("source_size")
     part = F.greatest(F.lit(0).cast("long"), F.least("size", rest - F.col("_before")))
-    return placed.select(*own, "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"))
+    return placed.select("row.*", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"))

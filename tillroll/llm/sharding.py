@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import stored, whole_row
 
 PARCELS_PER_SHARD = 256
 ROWS_PER_CELL = 2000  # rows that are numbered together
@@ -96,10 +96,9 @@ def pack_shards(rows: DataFrame, group: Column, size: Column, shards: int = 16)
     long; rows of a null group belong together.  ``size`` is a positive long.
     A group larger than an even share makes its shard that much larger.  Rows
     that are equal throughout are interchangeable; an empty table stays empty.
-    Columns named ``shard`` or ``slot`` are replaced.
+    Columns named ``shard`` or ``slot``, in any case, are replaced; others may have any name.
     """
-    own = [c for c in rows.columns if c not in ("shard", "slot")]
-    rows = stored(rows.select(*own, F.coalesce(group, F.lit(0)).alias("_group"), size.alias("_size")), "to-shard")
+    rows = stored(rows.select(whole_row(rows, "shard", "slot"), F.coalesce(group, F.lit(0)).alias("_group"), size.alias("_size")), "to-shard")
     groups = rows.groupBy("_group").agg(F.sum("_size").alias("size"), F.count("*").alias("rows"))
     parcels = PARCELS_PER_SHARD * shards
     total = rows.agg(F.sum("_size")).first()[0] or 0
@@ -108,7 +107,7 @@ def pack_shards(rows: DataFrame, group: Column, size: Column, shards: int = 16)
     items = groups.groupBy(F.when(single, F.col("_group")).alias("alone"), F.when(~single, parcel).alias("parcel")).agg(
         F.sum("size").alias("size"), F.sum("rows").alias("rows")).orderBy("alone", "parcel").collect()
     if not items:
-        return rows.select(*own, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return rows.select("row.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     placed = [(r["alone"], r["parcel"], i, shard, -(-r["rows"] // ROWS_PER_CELL))
               for i, (r, shard) in enumerate(zip(items, even_bins([r["size"] for r in items], shards)))]
     table = rows.sparkSession.createDataFrame(placed, "alone long, parcel long, item int, shard int, cells long")
@@ -117,10 +116,10 @@ def pack_shards(rows: DataFrame, group: Column, size: Column, shards: int = 16)
     alone = F.broadcast(table.where("alone is not null").drop("parcel").toDF("_group", "item_a", "shard_a", "cells_a"))
     bundled = F.broadcast(table.where("parcel is not null").drop("alone").toDF("_parcel", "item_p", "shard_p", "cells_p"))
     found = rows.withColumn("_parcel", parcel).join(alone, "_group", "left").join(bundled, "_parcel", "left").select(
-        *own, *[F.coalesce(f"{c}_a", f"{c}_p").alias(a) for c, a in (("item", "_item"), ("shard", "shard"), ("cells", "_cells"))])
-    found = found.withColumn("_cell", F.pmod(F.xxhash64(*own), "_cells"))
+        "row", *[F.coalesce(f"{c}_a", f"{c}_p").alias(a) for c, a in (("item", "_item"), ("shard", "shard"), ("cells", "_cells"))])
+    found = found.withColumn("_cell", F.pmod(F.xxhash64("row"), "_cells"))
     earlier = Window.partitionBy("shard").orderBy("_item", "_cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = found.groupBy("shard", "_item", "_cell").count().select(
         "_item", "_cell", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    numbered = found.withColumn("_n", F.row_number().over(Window.partitionBy("_item", "_cell").orderBy(*own)))
-    return numbered.join(starts, ["_item", "_cell"]).select(*own, "shard", (F.col("_start") + F.col("_n") - 1).alias("slot"))
+    numbered = found.withColumn("_n", F.row_number().over(Window.partitionBy("_item", "_cell").orderBy("row")))
+    return numbered.join(starts, ["_item", "_cell"]).select("row.*", "shard", (F.col("_start") + F.col("_n") - 1).alias("slot"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SMALLEST_REVISITED = 100  # bytes; shorter payloads are always stored
 RECORDS_PER_FILE = 6000  # archives are read whole, one at a time
 
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"  # the standard's name for such revisits
+
 RECORD_SCHEMA = ("record_type string, record_id string, concurrent_to array<string>, target_uri string, refers_to string, "
                  "payload_digest string, http_length long, payload binary")
 
@@ -61,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("bytes").cast("string"), F.lit("\r\n\r\n"))
     answer = F.when(again, _record("revisit", F.col("id"), http, "application/http; msgtype=response", *about, *payload,
-                                   ("WARC-Refers-To", F.col("first.id")))).otherwise(
+                                   ("WARC-Profile", F.lit(SAME_PAYLOAD)), ("WARC-Refers-To", F.col("first.id")))).otherwise(
         _record("response", F.col("id"), F.concat(http, "html"), "application/http; msgtype=response", *about, *payload))
     request = _record("request", _record_id("request", "id"),
                       F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n")),
