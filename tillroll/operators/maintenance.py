@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import money
-from tillroll.operators import inventory, ledger, reports
+from tillroll.operators import inventory, ledger, reports, shortage
 from tillroll.operators.changes import (
     LINE_CHANGES,
     PRODUCT_CHANGES,
@@ -39,8 +39,8 @@ from tillroll.operators.changes import (
     price_change_log,
 )
 from tillroll.functions.scans import prior_value
-from tillroll.sources import workspace
 from tillroll.sources.versions import NextVersion
+from tillroll.sources.workspace import materialise
 
 OPENING_SEQ = -(2**63)
 WHOLE = ledger.WHOLE
@@ -208,11 +208,6 @@ def _fold_events(everything: DataFrame) -> DataFrame:
     return ordered.mapInArrow(ledger.fold_partition, ledger.OUT_SCHEMA)
 
 
-def _fold(events: DataFrame, product: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add opening rows for the ledgers and lines the events touch, then fold."""
-    return _fold_events(events.unionByName(_openings(events, product, lines)))
-
-
 @dataclass
 class Applied:
     """Result of applying a change set: outcomes and the changed parts of the tables."""
@@ -224,13 +219,6 @@ class Applied:
     balances: DataFrame | None = None  # seq, product_id, source, balance: stock after each event of a product that carries stock
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Store a table in the shared work folder and read it back, which cuts its lineage and lets later steps read single columns."""
-    folder = workspace.new_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def apply_change_set(changes: ChangeSet, product: DataFrame, lines: DataFrame, orders: DataFrame) -> Applied:
     """Apply the changes one at a time by ascending seq, as one distributed job.
 
@@ -498,13 +486,15 @@ def _differing(rows: DataFrame, stored: DataFrame, keys: list[str], values: list
     return rows.join(old, keys, "left").where(~same).select(*keys, *values, "present")
 
 
-def decide_stock_requests(requests: DataFrame, product: DataFrame) -> DataFrame:
+def decide_stock_requests(requests: DataFrame, product: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per-request stock decisions in seq order per product, with the balance after each.
 
     Requests of products with a null or no opening stock are all accepted and
     their balance stays null.  So are those of products whose stock never falls
     below zero when everything is accepted: their balance is a running sum.
-    Only products that run short go through the ledger fold.
+    Requests of products that run short are decided in ``ranges`` of seq at the
+    same time (:mod:`tillroll.operators.shortage`), so that one product with most
+    of the requests still spreads over many tasks.
     """
     sr = once_per_seq(requests).where(F.col("kind").isin("reserve", "return"))
     stocked = product.where(F.col("qty_on_hand").isNotNull()).select(F.col("product_id").alias("_sp"),
@@ -516,16 +506,9 @@ def decide_stock_requests(requests: DataFrame, product: DataFrame) -> DataFrame:
     signed = F.when(F.col("kind") == "reserve", -F.col("quantity")).otherwise(F.col("quantity")).cast("long")
     moves = flagged.where(F.col("_open").isNotNull()).select(
         "seq", "product_id", "kind", "quantity", "_open", F.coalesce(signed, F.lit(0)).alias("delta"))
-    walked = materialise(inventory.running_stock(moves).withColumn("balance", F.col("_open") + F.col("moved")))
+    walked = materialise(inventory.running_stock(moves, ranges).withColumn("balance", F.col("_open") + F.col("moved")))
     short = walked.where(F.col("balance") < 0).select("product_id").distinct()
     free = free.unionByName(walked.join(short, "product_id", "left_anti").select(
         "seq", "product_id", status, F.col("balance").cast("int").alias("balance")))
-    events = _event(walked.join(short, "product_id", "left_semi"), product_id=F.col("product_id"),
-                    etype=F.when(F.col("kind") == "reserve", "R").otherwise("T"), qty=F.col("quantity"))
-    empty_lines = product.sparkSession.createDataFrame([], "order_id bigint, product_id bigint, quantity int, "
-                                                           "unit_price decimal(6,2)")
-    folded = _fold(events, product, empty_lines)
-    decided = (folded.where(F.col("rec") == "outcome")
-               .select("seq", "product_id", F.when(F.col("ok"), "accepted").otherwise("refused").alias("status"),
-                       "balance"))
+    decided = shortage.decide_short_products(walked.join(short, "product_id", "left_semi"), ranges)
     return decided.unionByName(free)
