@@ -68,6 +68,14 @@ def test_buyer_list_orders_by_numeric_id(spark):
     assert got == {5: "2 Bo Li,10 Al Ng"}
 
 
+def test_buyer_list_keeps_its_order_over_many_id_ranges(spark):
+    """Ids below and above the given span are listed too."""
+    ids = [-70000, 5, 9, 10, 99, 100, 12345, 20001, 39999, 40000, 90000]
+    pairs = spark.createDataFrame([(1, i, f"{i} A") for i in reversed(ids)], "p long, c long, label string")
+    got = ordered_list(pairs, "p", "c", "label", ",", "customers", (5, 40000, 45000)).first().customers
+    assert got == ",".join(f"{i} A" for i in ids)
+
+
 def test_unsold_product_keeps_null_buyers(spark):
     product = spark.createDataFrame([(1, "A", Decimal("1.00"), 1), (2, "B", Decimal("1.00"), 1)], schemas.PRODUCT)
     lines = spark.createDataFrame([(100, 1, 1)], schemas.ORDER_LINE)

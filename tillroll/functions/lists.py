@@ -22,21 +22,24 @@ from pyspark.sql import functions as F
 
 # Without known id bounds, ids are split into ranges of 2**ID_RANGE_BITS.
 ID_RANGE_BITS = 14
-# With known id bounds, the id span is cut into this many ranges.
-ID_RANGES = 256
+# With known id bounds, about as many ids fall into one range, so ranges multiply with the ids.
+IDS_PER_RANGE = 10_000
 
 
 def id_bounds(ids: DataFrame, col: str) -> tuple | None:
-    """Smallest and largest value of an id column: one narrow scan, used to size id ranges."""
-    row = ids.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return None if row["lo"] is None else (row["lo"], row["hi"])
+    """Smallest value, largest value and count of an id column: one narrow scan, used to size id ranges.
+
+    The table may hold ids that no list contains, or repeat them; that only changes the sizes.
+    """
+    row = ids.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
+    return None if row["lo"] is None else tuple(row)
 
 
 def _id_range(id_col: str, bounds: tuple | None) -> Column:
     if bounds is None:
         return F.shiftright(F.col(id_col), ID_RANGE_BITS)
-    lo, hi = bounds
-    width = max(1, math.ceil((hi - lo + 1) / ID_RANGES))
+    lo, hi, n = bounds
+    width = math.ceil((hi - lo + 1) / math.ceil(n / IDS_PER_RANGE))
     # Ids outside the bounds still land in some range; order across ranges is kept by the floor.
     return F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long")
 

@@ -36,8 +36,12 @@ def buyer_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
             .select("product_id", "customer_id").distinct())
 
 
-def product_buyers(product: DataFrame, lines: DataFrame, orders: DataFrame, customer: DataFrame) -> DataFrame:
-    """Every product with its distinct buyers as 'id first last', by id, comma-joined."""
+def product_buyers(product: DataFrame, lines: DataFrame, orders: DataFrame, customer: DataFrame,
+                   customer_ids: DataFrame | None = None) -> DataFrame:
+    """Every product with its distinct buyers as 'id first last', by id, comma-joined.
+
+    ``customer_ids`` is a table from which the span of ``customer_id`` can be read faster than from ``customer``.
+    """
     names = customer.select(F.col("customer_id").alias("_cid"),
                             F.concat(F.col("customer_id").cast("string"), F.lit(" "), F.col("first_name"),
                                      F.lit(" "), F.col("last_name")).alias("label"))
@@ -45,21 +49,25 @@ def product_buyers(product: DataFrame, lines: DataFrame, orders: DataFrame, cust
                 .join(names, F.col("customer_id") == F.col("_cid"), "inner")
                 .select("product_id", "customer_id", "label"))
     lists = ordered_list(labelled, "product_id", "customer_id", "label", ",", "customers",
-                         id_bounds(customer, "customer_id"))
+                         id_bounds(customer_ids or customer, "customer_id"))
     return (product.select(F.col("product_id").alias("productID"), F.col("name").alias("productName"))
             .join(lists, F.col("productID") == F.col("product_id"), "left")
             .select("productID", "productName", "customers"))
 
 
-def customer_purchases(customer: DataFrame, orders: DataFrame, lines: DataFrame, product: DataFrame) -> DataFrame:
-    """Every customer with their distinct products as 'id name', by id, pipe-joined."""
+def customer_purchases(customer: DataFrame, orders: DataFrame, lines: DataFrame, product: DataFrame,
+                       product_ids: DataFrame | None = None) -> DataFrame:
+    """Every customer with their distinct products as 'id name', by id, pipe-joined.
+
+    ``product_ids`` is a table from which the span of ``product_id`` can be read faster than from ``product``.
+    """
     names = product.select(F.col("product_id").alias("_pid"),
                            F.concat(F.col("product_id").cast("string"), F.lit(" "), F.col("name")).alias("label"))
     labelled = (buyer_pairs(lines, orders)
                 .join(names, F.col("product_id") == F.col("_pid"), "inner")
                 .select("customer_id", "product_id", "label"))
     lists = ordered_list(labelled, "customer_id", "product_id", "label", "|", "products",
-                         id_bounds(product, "product_id"))
+                         id_bounds(product_ids or product, "product_id"))
     return (customer.select(F.col("customer_id").alias("ID"), F.col("first_name").alias("firstName"),
                             F.col("last_name").alias("lastName"))
             .join(lists, F.col("ID") == F.col("customer_id"), "left")

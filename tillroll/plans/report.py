@@ -20,12 +20,12 @@ def customer_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_buyers(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
-    return reports.product_buyers(t.product, t.order_line, t.order, t.customer)
+    return reports.product_buyers(t.product, t.order_line, t.order, t.customer, t.raw("customer_feed"))
 
 
 def customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
     t = Loaded(spark, folder)
-    return reports.customer_purchases(t.customer, t.order, t.order_line, t.product)
+    return reports.customer_purchases(t.customer, t.order, t.order_line, t.product, t.raw("product_feed"))
 
 
 def customer_count(spark: SparkSession, folder: str) -> DataFrame:
