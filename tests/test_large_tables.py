@@ -2,7 +2,16 @@
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import sales
+from tillroll.operators import ingest, sales
+
+
+def test_order_lines_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "tasks_for", lambda df: 7)
+    units = spark.range(2000).select((F.col("id") % 1000).alias("order_id"), F.lit(1).cast("long").alias("product_id"))
+    order = spark.range(1000).select(F.col("id").alias("order_id"))
+    lines, _ = ingest.rollup_order_units(units, order, spark.createDataFrame([(1,)], "product_id long"))
+    assert lines.rdd.getNumPartitions() == 7
+    assert lines.agg(F.count("*"), F.sum("quantity")).first()[:] == (1000, 2000)
 
 
 def test_buyer_estimates_hold_no_whole_sketch_per_product(spark, capsys):

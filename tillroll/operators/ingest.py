@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import cleaning
+from tillroll.functions.spread import tasks_for
 
 
 def _rejects(df: DataFrame, table: str, key: F.Column, reason: F.Column | str) -> DataFrame:
@@ -77,7 +78,7 @@ def load_orders(feed: DataFrame, customer: DataFrame) -> tuple[DataFrame, DataFr
 
     ``customer`` only needs a customer_id column: the loaded customers or their ids.
     """
-    orders = feed.dropDuplicates(["order_id"])
+    orders = feed.repartition(tasks_for(feed), "order_id").dropDuplicates(["order_id"])
     known = customer.select(F.col("customer_id").alias("_cid"))
     unknown = (orders.where(F.col("customer_id").isNotNull())
                .join(known, F.col("customer_id") == F.col("_cid"), "left_anti"))
@@ -94,11 +95,14 @@ def rollup_order_units(units: DataFrame, order: DataFrame, product: DataFrame) -
 
     Units are counted per (order, product) before any join, so the large unit
     feed is reduced map-side and only one row per line meets the key checks.
+    Lines are then dealt by order into tasks that multiply with the feed.
     Rejected unit rows keep their multiplicity: quantity plus rejects equals
     the number of unit rows.
     """
-    counted = units.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    orders = order.select(F.col("order_id").alias("_oid")).distinct().withColumn("_order_known", F.lit(True))
+    tasks = tasks_for(units)
+    counted = units.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")).repartition(tasks, "order_id")
+    orders = (order.select(F.col("order_id").alias("_oid")).repartition(tasks, "_oid").distinct()
+              .withColumn("_order_known", F.lit(True)))
     products = product.select(F.col("product_id").alias("_pid")).distinct().withColumn("_product_known", F.lit(True))
     checked = (counted
                .join(orders, F.col("order_id") == F.col("_oid"), "left")
