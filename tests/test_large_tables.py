@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest, sales
+from tillroll.sources import versions, workspace
 
 
 def test_order_lines_spread_over_tasks_by_their_number(spark, monkeypatch):
@@ -29,3 +30,11 @@ def test_buyer_estimates_hold_no_whole_sketch_per_product(spark, capsys):
     assert all(abs(estimates[p] - n) <= 0.05 * n for p, n in counts.items())
     found.explain()
     assert "approx_count_distinct" not in capsys.readouterr().out
+
+
+def test_long_texts_fill_a_bucket_sooner(spark, monkeypatch):
+    monkeypatch.setattr(versions, "TEXT_PER_BUCKET", 1000)
+    rows = spark.range(50).select("id", F.repeat(F.lit("x"), 100).alias("list"))
+    out = versions.TableVersions(spark, workspace.new_folder(spark, "buckets")).next()
+    assert out.replace("lists", rows, "id").count() == 50
+    assert out.view.tables["lists"]["buckets"] == 5
