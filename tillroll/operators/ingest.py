@@ -93,14 +93,14 @@ def rollup_order_units(units: DataFrame, order: DataFrame, product: DataFrame) -
 
     ``order`` and ``product`` only need their id columns.
 
-    Units are counted per (order, product) before any join, so the large unit
-    feed is reduced map-side and only one row per line meets the key checks.
-    Lines are then dealt by order into tasks that multiply with the feed.
+    Units are dealt by order into tasks that multiply with the feed and counted
+    per (order, product) there, so only one row per line meets the key checks,
+    in the same tasks.
     Rejected unit rows keep their multiplicity: quantity plus rejects equals
     the number of unit rows.
     """
     tasks = tasks_for(units)
-    counted = units.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")).repartition(tasks, "order_id")
+    counted = units.repartition(tasks, "order_id").groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     orders = (order.select(F.col("order_id").alias("_oid")).repartition(tasks, "_oid").distinct()
               .withColumn("_order_known", F.lit(True)))
     products = product.select(F.col("product_id").alias("_pid")).distinct().withColumn("_product_known", F.lit(True))
