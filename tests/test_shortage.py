@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions import scans
 from tillroll.operators import maintenance, shortage
 
 
@@ -53,3 +54,17 @@ def test_every_wrong_guess_is_decided_again(spark, monkeypatch):
     assert len(runs) > 1
     assert runs[0].select("_range").distinct().count() == 6
     assert runs[-1].select("_range").distinct().count() < 6
+
+
+def test_products_with_few_requests_are_decided_in_one_pass(spark, monkeypatch):
+    """Only the product that is cut into ranges is chained and decided again."""
+    for module in (scans, shortage):
+        monkeypatch.setattr(module, "ROWS_PER_RANGE", 40)
+    chained, bounds = [], shortage._bounds
+    monkeypatch.setattr(shortage, "_bounds", lambda run: chained.append(run) or bounds(run))
+    opening = {1: 9} | {product_id: 5 for product_id in range(2, 12)}
+    requests = [(seq, 1 if seq % 2 else 2 + seq % 10, "return" if seq % 5 == 0 else "reserve", 4 if seq % 5 == 0 else 3 + seq % 9)
+                for seq in range(1, 301)]
+    assert _decided(spark, opening, requests, None) == _one_by_one(opening, requests)
+    assert chained[0].select("_range").distinct().count() > 1
+    assert {r.product_id for run in chained for r in run.select("product_id").distinct().collect()} == {1}

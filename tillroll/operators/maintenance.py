@@ -499,7 +499,8 @@ def decide_stock_requests(requests: DataFrame, product: DataFrame, ranges: int |
     sr = once_per_seq(requests).where(F.col("kind").isin("reserve", "return"))
     stocked = product.where(F.col("qty_on_hand").isNotNull()).select(F.col("product_id").alias("_sp"),
                                                                     F.col("qty_on_hand").alias("_open"))
-    flagged = sr.join(stocked, F.col("product_id") == F.col("_sp"), "left")
+    # Stored once, since every step below reads it.
+    flagged = materialise(sr.join(stocked, F.col("product_id") == F.col("_sp"), "left").select("seq", "product_id", "kind", "quantity", "_open"))
     status = F.when(F.col("quantity").isNull(), "refused").otherwise("accepted").alias("status")
     free = (flagged.where(F.col("_open").isNull())
             .select("seq", "product_id", status, F.lit(None).cast("int").alias("balance")))

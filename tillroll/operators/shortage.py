@@ -8,7 +8,8 @@ finds on the way, and its balances then shift by the difference.  Ranges are
 chained by these bounds; only those whose opening stock lies outside are decided
 again, from the stock the chain gives them.  Every repeat settles at least the
 first such range of each product, so the loop ends with the decisions of the
-plain pass.
+plain pass.  A product with few requests is not cut: one pass decides it for
+good, and no repeat looks at it again.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.scans import with_ranges
+from tillroll.functions.scans import ROWS_PER_RANGE, with_ranges
 from tillroll.sources.workspace import materialise
 
 RANGE = ["product_id", "_range"]
+UNCUT = -1  # range of all requests of a product that is not cut
 UNBOUNDED = 1 << 62
 DECIDED = "product_id long, _range long, seq long, quantity long, reserve boolean, start long, ok boolean, balance long"
 CHAINED = "product_id long, _range long, start long, least long, most long, close long, round int, opening long"
@@ -34,16 +36,18 @@ def decide_short_products(requests: DataFrame, ranges: int | None = None) -> Dat
     ``requests`` has ``seq``, ``product_id``, ``kind``, ``quantity``, the
     product's opening stock ``_open`` and ``balance``, the stock after the
     request if all were accepted.  ``ranges`` is the number of ranges that the
-    positions are cut into, by default one for some thousand requests.
+    positions are cut into for every product; by default there is one for some
+    thousand requests, and only products with more than that are cut.
     """
-    cut = materialise(with_ranges(requests.select(
+    cut = with_ranges(requests.select(
         "product_id", "seq", F.col("quantity").cast("long").alias("quantity"), (F.col("kind") == "reserve").alias("reserve"),
-        F.col("_open").cast("long").alias("_open"), F.col("balance").cast("long").alias("_all")), "seq", ranges))
+        F.col("_open").cast("long").alias("_open"), F.col("balance").cast("long").alias("_all")), "seq", ranges)
+    cut = materialise(cut if ranges else _cut_large_only(cut))
     starts, runs, chain = _guesses(cut), [], None
     while True:
         work = cut.drop("_open", "_all").join(starts, RANGE).select(*RANGE, "seq", "quantity", "reserve", "start")
         run = materialise(work.repartition(*RANGE).sortWithinPartitions(*RANGE, "seq").mapInArrow(_decide, DECIDED))
-        bounds = _bounds(run).withColumn("round", F.lit(len(runs)))
+        bounds = _bounds(run.where(F.col("_range") != UNCUT)).withColumn("round", F.lit(len(runs)))
         runs.append(run.withColumn("round", F.lit(len(runs))))
         if chain is not None:
             bounds = chain.drop("opening").join(bounds, RANGE, "left_anti").unionByName(bounds)
@@ -56,11 +60,22 @@ def decide_short_products(requests: DataFrame, ranges: int | None = None) -> Dat
     for run in runs[1:]:
         rows = rows.unionByName(run)
     final = chain.select(*RANGE, "round", (F.col("opening") - F.col("start")).alias("shift"))
-    return rows.join(final, [*RANGE, "round"]).select(
+    settled = rows.where(F.col("_range") != UNCUT).join(final, [*RANGE, "round"]).unionByName(
+        runs[0].where(F.col("_range") == UNCUT).withColumn("shift", F.lit(0).cast("long")))
+    return settled.select(
         "seq", "product_id", F.when(F.col("ok"), "accepted").otherwise("refused").alias("status"),
         (F.col("balance") + F.col("shift")).cast("int").alias("balance"))
 
 
+def _cut_large_only(cut: DataFrame) -> DataFrame:
+    """Leave the requests of products with at most ``ROWS_PER_RANGE`` of them in one range."""
+    large = cut.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > ROWS_PER_RANGE).select(
+        "product_id", F.lit(True).alias("_large"))
+    # At most one product in ROWS_PER_RANGE requests is large, so the table is small.
+    return cut.join(F.broadcast(large), "product_id", "left").withColumn(
+        "_range", F.when(F.col("_large"), F.col("_range")).otherwise(F.lit(UNCUT)).cast("long")).drop("_large")
+
+
 def _guesses(cut: DataFrame) -> DataFrame:
     """Opening stock of each range if every shortage were served in part; exact for a product's first range."""
     each = cut.groupBy(*RANGE).agg(F.first("_open").alias("_open"), F.max_by("_all", "seq").alias("_last"), F.min("_all").alias("_low"))
