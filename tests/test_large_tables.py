@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import ingest, sales
+from tillroll.operators import ingest, recommend, reports, sales
 from tillroll.sources import versions, workspace
 
 
@@ -38,3 +38,22 @@ def test_long_texts_fill_a_bucket_sooner(spark, monkeypatch):
     out = versions.TableVersions(spark, workspace.new_folder(spark, "buckets")).next()
     assert out.replace("lists", rows, "id").count() == 50
     assert out.view.tables["lists"]["buckets"] == 5
+
+
+def test_suggestions_read_the_order_lines_once(spark):
+    folder = workspace.new_folder(spark, "lines")
+    spark.range(300).select((F.col("id") % 100).alias("order_id"), (F.col("id") % 7).alias("product_id"),
+                            F.lit(1).alias("quantity")).write.parquet(folder)
+    orders = spark.range(100).select(F.col("id").alias("order_id"), (F.col("id") % 20).alias("customer_id"))
+    found = recommend.recommend_products(spark.read.parquet(folder), orders)
+    # The result is computed from stored steps alone.
+    assert found.inputFiles() and not [f for f in found.inputFiles() if folder in f]
+
+
+def test_buyers_are_deduplicated_in_one_shuffle(spark, capsys):
+    lines = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (3, 6)], "order_id long, product_id long")
+    orders = spark.createDataFrame([(1, 9), (2, 9), (3, None)], "order_id long, customer_id long")
+    pairs = reports.buyer_pairs(lines, orders)
+    assert [tuple(r) for r in pairs.collect()] == [(5, 9)]
+    pairs.explain("simple")
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("HashAggregate") == 2
