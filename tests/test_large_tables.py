@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import ingest, recommend, reports, sales
+from tillroll.functions import lists
+from tillroll.operators import documents, ingest, recommend, reports, sales
 from tillroll.sources import versions, workspace
 
 
@@ -57,3 +58,38 @@ def test_buyers_are_deduplicated_in_one_shuffle(spark, capsys):
     assert [tuple(r) for r in pairs.collect()] == [(5, 9)]
     pairs.explain("simple")
     assert capsys.readouterr().out.split("Initial Plan")[0].count("HashAggregate") == 2
+
+
+def test_only_large_groups_are_built_in_ranges(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lists, "ENTRIES_AT_ONCE", 5)
+    monkeypatch.setattr(lists, "IDS_PER_RANGE", 4)
+    customer = spark.range(12).select(F.col("id").alias("customer_id"), F.lit("A").alias("first_name"), F.lit("B").alias("last_name"))
+    product = spark.createDataFrame([(1, "hot"), (2, "cold"), (3, "unsold")], "product_id long, name string")
+    # Every customer orders product 1; only customer 7 orders product 2.
+    orders = spark.range(12).select(F.col("id").alias("order_id"), F.col("id").alias("customer_id"))
+    lines = orders.select("order_id", F.lit(1).cast("long").alias("product_id")).union(spark.createDataFrame([(7, 2)]))
+    found = reports.product_buyers(product, lines, orders, customer)
+    assert {r.productID: r.customers for r in found.collect()} == {1: ",".join(f"{i} A B" for i in range(12)), 2: "7 A B", 3: None}
+    found.explain()
+    assert "_range" in capsys.readouterr().out
+    small = reports.product_buyers(product, lines.where("product_id = 2"), orders, customer)
+    small.explain()
+    assert "_range" not in capsys.readouterr().out
+
+    # Customer 1 has eight orders, customer 2 has one.
+    orders = spark.range(9).select(F.col("id").alias("order_id"), F.when(F.col("id") == 4, 2).otherwise(1).cast("long").alias("customer_id"),
+                                   F.lit(None).cast("decimal(8,2)").alias("order_total"))
+    details = orders.select(F.col("order_id").alias("orderID"), F.lit(5).alias("productID"), F.lit("x").alias("productname"),
+                            F.lit(1).cast("decimal(7,2)").alias("lineTotal"))
+    docs = {r.customer_id: r.orders for r in documents.customer_summary_documents(customer, orders, details).collect()}
+    assert [o.orderID for o in docs[1]] == [0, 1, 2, 3, 5, 6, 7, 8] and [o.orderID for o in docs[2]] == [4] and docs[3] is None
+
+
+def test_a_load_counts_the_units_once(spark):
+    folder = workspace.new_folder(spark, "units")
+    spark.range(20).select((F.col("id") % 4).alias("order_id"), F.lit(1).cast("long").alias("product_id")).write.parquet(folder)
+    known = spark.range(1, 3)
+    lines, rejects = ingest.rollup_order_units(spark.read.parquet(folder), known.select(F.col("id").alias("order_id")),
+                                               known.select(F.col("id").alias("product_id")), stored=True)
+    assert sorted(lines.collect()) == [(1, 1, 5), (2, 1, 5)] and rejects.count() == 10
+    assert not [f for df in (lines, rejects) for f in df.inputFiles() if folder in f]
