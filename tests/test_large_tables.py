@@ -1,5 +1,7 @@
 """Task sizes that stay the same however large the tables are. All rows are made up for the tests."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tillroll.functions import lists
@@ -74,7 +76,12 @@ def test_only_large_groups_are_built_in_ranges(spark, monkeypatch, capsys):
     assert "_range" in capsys.readouterr().out
     small = reports.product_buyers(product, lines.where("product_id = 2"), orders, customer)
     small.explain()
-    assert "_range" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "_range" not in plan
+    # The pairs are distinct already, so they are not dealt out again with their texts.
+    assert not re.search(r"hashpartitioning\(product_id#\d+L?, customer_id", plan)
+    twice = reports.product_buyers(product, lines, orders, customer.union(customer))
+    assert twice.where("productID = 2").first().customers == "7 A B"
 
     # Customer 1 has eight orders, customer 2 has one.
     orders = spark.range(9).select(F.col("id").alias("order_id"), F.when(F.col("id") == 4, 2).otherwise(1).cast("long").alias("customer_id"),
